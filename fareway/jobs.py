@@ -9,15 +9,20 @@ matches the current files (see ``sources.store``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareway import schemas
 from fareway.functions import calendar as cal
-from fareway.operators import dimensions, facts, quality
+from fareway.operators import audit, dimensions, facts, prepare, quality, sampling
 from fareway.plans import queries, reports, views
 from fareway.plans import warehouse as wh_plan
-from fareway.sources import tables
+from fareway.session import shared_root
+from fareway.sources import export, tables
 from fareway.sources.store import Warehouse, WarehouseStore, source_fingerprint
+from fareway.plans.snapshot import natural_snapshot_store
+from fareway.streaming import streams
 
 
 def trips_path(source_dir: str) -> str:
@@ -245,3 +250,109 @@ def report_borough_change(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trip_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.trip_star_view(warehouse_for(spark, source_dir))
+
+
+# Preparation of raw trip records.
+
+# Trial-load sample size and seed.
+SAMPLE_SIZE = 15000
+SAMPLE_SEED = 42
+
+
+def _trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.read_trips(spark, trips_path(source_dir))
+
+
+def _zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.read_zones(spark, zones_path(source_dir))
+
+
+def repair_zone_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prepare.repair_zone_lookup(_zones(spark, source_dir))
+
+
+def sample_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sampling.sample_trips(_trips(spark, source_dir), SAMPLE_SIZE, SAMPLE_SEED)
+
+
+def drop_missing_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prepare.drop_missing_passengers(_trips(spark, source_dir))
+
+
+def decode_trip_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prepare.decode_trip_codes(_trips(spark, source_dir))
+
+
+def enrich_trip_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    zones = prepare.repair_zone_lookup(_zones(spark, source_dir))
+    return prepare.enrich_trip_zones(_trips(spark, source_dir), zones)
+
+
+def distinct_trip_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prepare.distinct_trip_records(_trips(spark, source_dir))
+
+
+def prepare_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prepared trips from the raw records and the repaired zone lookup (no sample)."""
+    return prepare.prepared_trips(_trips(spark, source_dir), _zones(spark, source_dir))
+
+
+def export_prepared_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the prepared trips as a CSV export in a new folder and reads it back."""
+    root = f"{shared_root(spark)}/fareway/exports"
+    _, rows = export.export_prepared_csv(prepare_trips(spark, source_dir), root)
+    return rows
+
+
+def validate_trip_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.validate_trip_schema(_trips(spark, source_dir))
+
+
+def unmatched_location_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prepare.unmatched_location_ids(_trips(spark, source_dir), _zones(spark, source_dir))
+
+
+def location_name_merges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prepare.location_name_merges(prepare.repair_zone_lookup(_zones(spark, source_dir)))
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    processed = tables.read_processed(spark, processed_path(source_dir), with_ids=False)
+    return audit.load_audit(_trips(spark, source_dir), processed)
+
+
+# Streams over the folder's files.
+
+def _stream_root(spark: SparkSession, kind: str, source_dir: str) -> str:
+    """A stable folder per stream kind and source folder, below the shared folder."""
+    tag = hashlib.sha256(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_root(spark)}/fareway/streams/{kind}-{tag}"
+
+
+def stream_prepare_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prepares the folder's trip files as a stream, then returns the stored table."""
+    root = _stream_root(spark, "prepare", source_dir)
+    glob = f"{source_dir.rstrip('/')}/trip_records*.parquet"
+    q = streams.start_prepare_stream(spark, glob, _zones(spark, source_dir), f"{root}/prepared",
+                                     f"{root}/rejected_files", f"{root}/_checkpoint")
+    q.awaitTermination()
+    return streams.read_batch_table(spark, f"{root}/prepared").select(*schemas.PREPARED_COLUMNS)
+
+
+def stream_stage_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stages the folder's prepared text files as a stream; returns the staged rows."""
+    root = _stream_root(spark, "stage", source_dir)
+    glob = f"{source_dir.rstrip('/')}/processed_trips*.parquet"
+    q = streams.start_stage_stream(spark, glob, root, f"{root}/_checkpoint")
+    q.awaitTermination()
+    return streams.read_batch_table(spark, f"{root}/stg_trip").select(*schemas.STAGE_COLUMNS)
+
+
+def stream_daily_zone_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keeps the natural-key daily snapshot current from streamed prepared trips."""
+    root = _stream_root(spark, "daily", source_dir)
+    glob = f"{source_dir.rstrip('/')}/processed_trips*.parquet"
+    store = natural_snapshot_store(spark, f"{root}/snapshot_store")
+    q = streams.start_daily_snapshot_stream(spark, glob, store, f"{root}/_checkpoint")
+    q.awaitTermination()
+    return store.snapshot()
