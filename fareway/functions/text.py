@@ -56,7 +56,7 @@ def parse_amount(c, precision: int = 10, scale: int = 2) -> Column:
     number = leading_number_text(c)
     dtype = f"decimal({precision},{scale})"
     return (
-        F.when(number == F.lit(""), F.lit(0).cast(dtype))
+        F.when(F.coalesce(number, F.lit("")) == F.lit(""), F.lit(0).cast(dtype))
         .otherwise(number.try_cast("decimal(38,10)").try_cast(dtype))
     )
 
@@ -64,7 +64,7 @@ def parse_amount(c, precision: int = 10, scale: int = 2) -> Column:
 def parse_count(c) -> Column:
     """Integer part of the leading number; null for null or empty text, 0 for junk."""
     number = leading_number_text(c)
-    value = F.when(number == F.lit(""), F.lit(0)).otherwise(number.try_cast("decimal(38,10)").try_cast("int"))
+    value = F.when(F.coalesce(number, F.lit("")) == F.lit(""), F.lit(0)).otherwise(number.try_cast("decimal(38,10)").try_cast("int"))
     return F.when(is_blank(c), F.lit(None).cast("int")).otherwise(value)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareway import schemas
 from fareway.functions import calendar as cal
@@ -356,3 +357,21 @@ def stream_daily_zone_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
     q = streams.start_daily_snapshot_stream(spark, glob, store, f"{root}/_checkpoint")
     q.awaitTermination()
     return store.snapshot()
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly run end to end, from raw trip records.
+
+    Prepares the raw trips, writes the CSV export in a new folder, rebuilds the
+    warehouse from that export, runs the integrity checks, stores every saved question
+    and report dataset with the build and publishes it. Returns every stored table of
+    the published build with its row count, followed by the load audit.
+    """
+    prepared = prepare.prepared_trips(_trips(spark, source_dir), _zones(spark, source_dir))
+    export_path = export.write_prepared_csv(prepared, f"{shared_root(spark)}/fareway/exports")
+    text = tables.read_processed(spark, export_path, fmt="csv")
+    store = WarehouseStore.shared(spark, "monthly")
+    wh = wh_plan.build_warehouse(spark, text, store, extra=reports.monthly_report_tables)
+    counts = audit.load_audit(_trips(spark, source_dir), text).select(
+        F.concat(F.lit("audit:"), F.col("stage")).alias("table_name"), F.col("rows").alias("row_count"))
+    return wh_plan.build_summary(wh, all_tables=True).unionByName(counts)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.functions import text as tx
+from fareway.functions.calendar import DEFAULT_PERIOD
+from fareway.plans import queries
 
 # The weekend day names, the columns of the airport value matrix.
 WEEKEND_DAYS = ("Saturday", "Sunday")
@@ -102,3 +104,28 @@ def borough_change(change: DataFrame, boroughs=CHANGE_BOROUGHS) -> DataFrame:
     return (change.filter(F.col("Borough").isin(list(boroughs)) & F.col("PctChange_H2_vs_H1").isNotNull())
             .select("Borough", "PctChange_H2_vs_H1")
             .orderBy(F.col("PctChange_H2_vs_H1").desc(), F.col("Borough").asc()))
+
+
+def monthly_report_tables(wh, period=None) -> dict:
+    """Every saved question and report dataset of the month, by table name."""
+    period = period or DEFAULT_PERIOD
+    daily = queries.daily_revenue(wh, period)
+    hours = queries.busiest_hours(wh, period)
+    profile = queries.airport_weekend_profile(wh, period)
+    mix = queries.payment_mix(wh, period)
+    pareto = queries.revenue_pareto(wh, period)
+    change = queries.half_month_change(wh, period)
+    top = queries.top_cells(wh, period)
+    first = top.select("PickupDateKey", "PickupLocationKey").first()
+    out = {
+        "q_daily_revenue": daily, "q_busiest_hours": hours, "q_airport_weekend_profile": profile,
+        "q_payment_mix": mix, "q_revenue_pareto": pareto, "q_top_cells": top,
+        "q_reconcile_facts": queries.reconcile_facts(wh, period), "q_half_month_change": change,
+        "report_kpis": kpis(daily), "report_revenue_by_day": revenue_by_day(daily),
+        "report_trips_by_hour": trips_by_hour(hours), "report_avg_total_by_hour": avg_total_by_hour(hours),
+        "report_payment_split": payment_split(mix), "report_concentration_curve": concentration_curve(pareto),
+        "report_airport_value_matrix": airport_value_matrix(profile), "report_borough_change": borough_change(change),
+    }
+    if first is not None:
+        out["q_drill_through"] = queries.drill_through(wh, first.PickupDateKey, first.PickupLocationKey)
+    return out

@@ -35,11 +35,12 @@ def _store(spark: SparkSession, store: WarehouseStore, build_id: str, name: str,
 
 
 def build_warehouse(spark: SparkSession, processed: DataFrame, store: WarehouseStore,
-                    fingerprint: str = "", run_checks: bool = True) -> Warehouse:
+                    fingerprint: str = "", run_checks: bool = True, extra=None) -> Warehouse:
     """Builds, stores and publishes every warehouse table from prepared text trips.
 
     Each run writes a new build and replaces the published one as a whole; nothing is
-    appended to an earlier build.
+    appended to an earlier build. ``extra``, if given, maps the unpublished build to
+    more tables (query and report results) that are stored and published with it.
     """
     build_id = store.new_build_id()
     paths: dict[str, str] = {}
@@ -67,6 +68,10 @@ def build_warehouse(spark: SparkSession, processed: DataFrame, store: WarehouseS
         for name, df in checks.items():
             _store(spark, store, build_id, name, df.coalesce(1), paths, rows)
 
+    if extra is not None:
+        for name, df in extra(Warehouse(spark, build_id, paths, rows)).items():
+            _store(spark, store, build_id, name, df.coalesce(1), paths, rows)
+
     return store.publish(build_id, paths, rows, fingerprint=fingerprint, kind="full")
 
 
@@ -75,6 +80,6 @@ def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
     return {name: wh.table(name) for name in schemas.WAREHOUSE_TABLES}
 
 
-def build_summary(wh: Warehouse) -> DataFrame:
-    """One row per stored warehouse table: table_name and row_count."""
-    return wh.row_counts(schemas.WAREHOUSE_TABLES)
+def build_summary(wh: Warehouse, all_tables: bool = False) -> DataFrame:
+    """One row per stored warehouse table (or every stored table): name and row count."""
+    return wh.row_counts(list(wh.paths) if all_tables else schemas.WAREHOUSE_TABLES)

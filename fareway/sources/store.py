@@ -29,7 +29,7 @@ LOGIC_VERSION = "fareway-warehouse-1"
 
 MANIFEST_SCHEMA = (
     "created string, kind string, fingerprint string, "
-    "tables array<struct<name:string,path:string,rows:bigint>>, build_id string"
+    "tables array<struct<name:string,paths:array<string>,rows:bigint>>, batches array<string>, build_id string"
 )
 
 
@@ -48,17 +48,23 @@ def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 class Warehouse:
     """The tables of one published build, opened lazily from their stored paths."""
 
-    def __init__(self, spark: SparkSession, build_id: str, paths: dict[str, str], rows: dict[str, int]):
+    def __init__(self, spark: SparkSession, build_id: str, paths: dict, rows: dict[str, int],
+                 batches: list[str] | None = None):
         self.spark = spark
         self.build_id = build_id
-        self.paths = dict(paths)
+        self.paths = {n: [p] if isinstance(p, str) else list(p) for n, p in paths.items()}
         self.rows = dict(rows)
+        self.batches = list(batches or [])
         self._frames: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """The stored table ``name`` as a DataFrame."""
+        """The stored table ``name`` as a DataFrame (the union of its stored parts)."""
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(self.paths[name])
+            parts = [self.spark.read.parquet(p) for p in self.paths[name]]
+            frame = parts[0]
+            for part in parts[1:]:
+                frame = frame.unionByName(part)
+            self._frames[name] = frame
         return self._frames[name]
 
     def lookup(self, name: str) -> DataFrame:
@@ -116,18 +122,22 @@ class WarehouseStore:
         writer.parquet(path)
         return path
 
-    def publish(self, build_id: str, paths: dict[str, str], rows: dict[str, int], fingerprint: str = "",
-                kind: str = "full") -> Warehouse:
-        """Makes a finished build visible to readers by writing its manifest."""
+    def publish(self, build_id: str, paths: dict, rows: dict[str, int], fingerprint: str = "",
+                kind: str = "full", batches: list[str] | None = None) -> Warehouse:
+        """Makes a finished build visible to readers by writing its manifest.
+
+        A table may consist of several stored parts (an incremental load adds parts).
+        """
         created = dt.datetime.now(dt.timezone.utc).isoformat()
-        tables = [(n, p, int(rows.get(n, 0))) for n, p in paths.items()]
+        listed = {n: [p] if isinstance(p, str) else list(p) for n, p in paths.items()}
+        tables = [(n, ps, int(rows.get(n, 0))) for n, ps in listed.items()]
         manifest = self.spark.createDataFrame(
-            [(created, kind, fingerprint, tables)],
+            [(created, kind, fingerprint, tables, list(batches or []))],
             "created string, kind string, fingerprint string, "
-            "tables array<struct<name:string,path:string,rows:bigint>>",
+            "tables array<struct<name:string,paths:array<string>,rows:bigint>>, batches array<string>",
         )
         manifest.coalesce(1).write.mode("overwrite").json(f"{self.root}/manifests/build_id={build_id}")
-        return Warehouse(self.spark, build_id, paths, rows)
+        return Warehouse(self.spark, build_id, listed, rows, batches)
 
     def manifests(self) -> DataFrame | None:
         try:
@@ -142,9 +152,9 @@ class WarehouseStore:
             return None
         if fingerprint is not None:
             found = found.filter(F.col("fingerprint") == fingerprint)
-        row = found.orderBy(F.col("build_id").desc()).select("build_id", "tables").first()
+        row = found.orderBy(F.col("build_id").desc()).select("build_id", "tables", "batches").first()
         if row is None:
             return None
-        paths = {t.name: t.path for t in row.tables}
+        paths = {t.name: list(t.paths) for t in row.tables}
         rows = {t.name: int(t.rows) for t in row.tables}
-        return Warehouse(self.spark, row.build_id, paths, rows)
+        return Warehouse(self.spark, row.build_id, paths, rows, list(row.batches or []))
