@@ -57,7 +57,7 @@ def parse_amount(c, precision: int = 10, scale: int = 2) -> Column:
     dtype = f"decimal({precision},{scale})"
     return (
         F.when(F.coalesce(number, F.lit("")) == F.lit(""), F.lit(0).cast(dtype))
-        .otherwise(number.try_cast("decimal(38,10)").try_cast(dtype))
+        .otherwise(number.try_cast(dtype))
     )
 
 

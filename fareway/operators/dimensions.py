@@ -15,7 +15,7 @@ from fareway import schemas
 from fareway.functions import calendar as cal
 from fareway.functions import codes
 from fareway.functions import text as tx
-from fareway.operators.keys import number_rows
+from fareway.operators.keys import literal_rows, number_rows
 
 
 def dim_date(stg: DataFrame) -> DataFrame:
@@ -142,11 +142,9 @@ def dim_payment_type(stg: DataFrame) -> DataFrame:
 def dim_passenger_group(spark: SparkSession) -> DataFrame:
     """The five fixed passenger bands, keyed 1..5 in their listed order, used or not."""
     rows = [(i + 1, code, desc, lo, hi) for i, (code, desc, lo, hi) in enumerate(codes.PASSENGER_GROUPS)]
-    return spark.createDataFrame(
-        rows,
-        "PassengerGroupKey int, PassengerGroupCode string, PassengerGroupDesc string, "
-        "MinPassengers int, MaxPassengers int",
-    )
+    return literal_rows(spark, rows, [("PassengerGroupKey", "int"), ("PassengerGroupCode", "string"),
+                                      ("PassengerGroupDesc", "string"), ("MinPassengers", "int"),
+                                      ("MaxPassengers", "int")])
 
 
 def dim_trip_characteristics(stg: DataFrame) -> DataFrame:

@@ -40,3 +40,15 @@ def counted_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     """
     rows = df.limit(limit + 1).count()
     return broadcast_if_small(df, rows, limit)
+
+
+def literal_rows(spark, rows: list[tuple], fields: list[tuple[str, str]]) -> DataFrame:
+    """A small DataFrame of literal rows, planned as a JVM-side constant relation.
+
+    ``fields`` are (name, SQL type) pairs. Unlike a local Python list handed to
+    ``createDataFrame``, this needs no Python worker to build.
+    """
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
+    structs = [F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

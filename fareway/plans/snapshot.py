@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from fareway import schemas
 from fareway.operators import facts, intervals
+from fareway.operators.keys import literal_rows
 
 _ADDITIVE = schemas.DAILY_TOTAL_COLUMNS + list(intervals.CHECKPOINTS)
 
@@ -140,7 +141,7 @@ class DailySnapshotStore:
          .option("partitionOverwriteMode", "dynamic").partitionBy("DateKey").parquet(path))
 
     def _log(self, batch_id: str) -> None:
-        log = self.spark.createDataFrame([(batch_id,)], "batch_id string")
+        log = literal_rows(self.spark, [(batch_id,)], [("batch_id", "string")])
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/_batches")
 
 

@@ -16,7 +16,11 @@ keys fixed for all readers of the build.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fareway import schemas
 from fareway.operators import dimensions, facts, quality
@@ -28,10 +32,21 @@ CHECK_TABLES = ["check_foreign_keys", "check_unique_keys", "check_column_limits"
 
 def _store(spark: SparkSession, store: WarehouseStore, build_id: str, name: str, df: DataFrame,
            paths: dict, rows: dict, partition_by=None, sort_by=None) -> DataFrame:
-    paths[name] = store.write(build_id, name, df, partition_by=partition_by, sort_by=sort_by)
-    stored = spark.read.parquet(paths[name])
-    rows[name] = stored.count()
-    return stored
+    """Writes one table of the build; its row count is observed during the write."""
+    seen = Observation(f"rows-{name}-{uuid.uuid4().hex}")
+    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    paths[name] = store.write(build_id, name, observed, partition_by=partition_by, sort_by=sort_by)
+    rows[name] = int(seen.get["rows"])
+    return spark.read.parquet(paths[name])
+
+
+def _store_all(spark: SparkSession, store: WarehouseStore, build_id: str, frames: dict[str, DataFrame],
+               paths: dict, rows: dict) -> dict[str, DataFrame]:
+    """Writes independent tables concurrently, so their small jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(frames)))) as pool:
+        futures = {name: pool.submit(_store, spark, store, build_id, name, df, paths, rows)
+                   for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def build_warehouse(spark: SparkSession, processed: DataFrame, store: WarehouseStore,
@@ -46,12 +61,13 @@ def build_warehouse(spark: SparkSession, processed: DataFrame, store: WarehouseS
     paths: dict[str, str] = {}
     rows: dict[str, int] = {}
 
-    stg = _store(spark, store, build_id, "stg_trip", stage_trips(processed), paths, rows)
-    _store(spark, store, build_id, "quarantine_trip", quarantine_invalid_trips(processed), paths, rows)
+    first = _store_all(spark, store, build_id, {"stg_trip": stage_trips(processed),
+                                                "quarantine_trip": quarantine_invalid_trips(processed)},
+                       paths, rows)
+    stg = first["stg_trip"]
 
-    dims = {}
-    for name, df in dimensions.build_dimensions(stg).items():
-        dims[name] = _store(spark, store, build_id, name, df.coalesce(1), paths, rows)
+    dims = _store_all(spark, store, build_id,
+                      {name: df.coalesce(1) for name, df in dimensions.build_dimensions(stg).items()}, paths, rows)
 
     fact = _store(spark, store, build_id, "fact_trip", facts.fact_trip(stg, dims, rows), paths, rows,
                   partition_by=["PickupDateKey"], sort_by=["PickupDateKey", "PickupLocationKey", "FactTripKey"])
@@ -65,12 +81,11 @@ def build_warehouse(spark: SparkSession, processed: DataFrame, store: WarehouseS
             "check_unique_keys": quality.check_unique_keys(tables),
             "check_column_limits": quality.check_column_limits(tables),
         }
-        for name, df in checks.items():
-            _store(spark, store, build_id, name, df.coalesce(1), paths, rows)
+        _store_all(spark, store, build_id, {n: df.coalesce(1) for n, df in checks.items()}, paths, rows)
 
     if extra is not None:
-        for name, df in extra(Warehouse(spark, build_id, paths, rows)).items():
-            _store(spark, store, build_id, name, df.coalesce(1), paths, rows)
+        more = extra(Warehouse(spark, build_id, paths, rows))
+        _store_all(spark, store, build_id, {n: df.coalesce(1) for n, df in more.items()}, paths, rows)
 
     return store.publish(build_id, paths, rows, fingerprint=fingerprint, kind="full")
 

@@ -28,9 +28,18 @@ RAW_TRIP_FIELDS = [
     ("cbd_congestion_fee", "double"),
 ]
 RAW_TRIP_COLUMNS = [name for name, _ in RAW_TRIP_FIELDS]
-RAW_TRIP_SCHEMA = T.StructType.fromDDL(", ".join(f"{n} {t}" for n, t in RAW_TRIP_FIELDS))
+_TYPES = {"int": T.IntegerType(), "timestamp_ntz": T.TimestampNTZType(), "double": T.DoubleType(),
+          "string": T.StringType()}
 
-ZONE_SCHEMA = T.StructType.fromDDL("location_id int, borough string, zone string, service_zone string")
+
+def struct(fields: list[tuple[str, str]]) -> T.StructType:
+    """A nullable StructType from (name, simple type name) pairs."""
+    return T.StructType([T.StructField(n, _TYPES[t], True) for n, t in fields])
+
+
+RAW_TRIP_SCHEMA = struct(RAW_TRIP_FIELDS)
+
+ZONE_SCHEMA = struct([("location_id", "int"), ("borough", "string"), ("zone", "string"), ("service_zone", "string")])
 
 # The ten money columns, in file order.
 MONEY_COLUMNS = [

@@ -20,13 +20,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.operators.keys import broadcast_if_small
+from fareway.operators.keys import broadcast_if_small, literal_rows
 from fareway.session import shared_root
 
 # Bumped whenever the way tables are derived changes, so stored builds made by older
 # code are not reused for new requests.
 LOGIC_VERSION = "fareway-warehouse-1"
 
+# Builds already opened in this process, by (store root, input fingerprint). Builds never
+# change once published, so reusing the newest one seen is safe.
+_LATEST: dict[tuple[str, str], "Warehouse"] = {}
+
 MANIFEST_SCHEMA = (
     "created string, kind string, fingerprint string, "
     "tables array<struct<name:string,paths:array<string>,rows:bigint>>, batches array<string>, build_id string"
@@ -78,8 +82,8 @@ class Warehouse:
 
     def row_counts(self, names: list[str]) -> DataFrame:
         """One row per table in ``names``: table_name and its stored row count."""
-        return self.spark.createDataFrame(
-            [(n, int(self.rows[n])) for n in names], "table_name string, row_count bigint")
+        return literal_rows(self.spark, [(n, int(self.rows[n])) for n in names],
+                            [("table_name", "string"), ("row_count", "bigint")])
 
 
 class WarehouseStore:
@@ -130,14 +134,19 @@ class WarehouseStore:
         """
         created = dt.datetime.now(dt.timezone.utc).isoformat()
         listed = {n: [p] if isinstance(p, str) else list(p) for n, p in paths.items()}
-        tables = [(n, ps, int(rows.get(n, 0))) for n, ps in listed.items()]
-        manifest = self.spark.createDataFrame(
-            [(created, kind, fingerprint, tables, list(batches or []))],
-            "created string, kind string, fingerprint string, "
-            "tables array<struct<name:string,paths:array<string>,rows:bigint>>, batches array<string>",
-        )
+        tables = F.array(*[
+            F.struct(F.lit(n).alias("name"), F.array(*[F.lit(p) for p in ps]).alias("paths"),
+                     F.lit(int(rows.get(n, 0))).cast("bigint").alias("rows"))
+            for n, ps in listed.items()
+        ])
+        batch_list = F.array(*[F.lit(b) for b in (batches or [])]).cast("array<string>")
+        manifest = self.spark.range(1).select(
+            F.lit(created).alias("created"), F.lit(kind).alias("kind"), F.lit(fingerprint).alias("fingerprint"),
+            tables.alias("tables"), batch_list.alias("batches"))
         manifest.coalesce(1).write.mode("overwrite").json(f"{self.root}/manifests/build_id={build_id}")
-        return Warehouse(self.spark, build_id, listed, rows, batches)
+        found = Warehouse(self.spark, build_id, listed, rows, batches)
+        _LATEST[(self.root, fingerprint)] = found
+        return found
 
     def manifests(self) -> DataFrame | None:
         try:
@@ -147,6 +156,8 @@ class WarehouseStore:
 
     def latest(self, fingerprint: str | None = None) -> Warehouse | None:
         """The newest published build (with a matching input fingerprint, if given)."""
+        if fingerprint is not None and (self.root, fingerprint) in _LATEST:
+            return _LATEST[(self.root, fingerprint)]
         found = self.manifests()
         if found is None:
             return None
@@ -157,4 +168,7 @@ class WarehouseStore:
             return None
         paths = {t.name: list(t.paths) for t in row.tables}
         rows = {t.name: int(t.rows) for t in row.tables}
-        return Warehouse(self.spark, row.build_id, paths, rows, list(row.batches or []))
+        opened = Warehouse(self.spark, row.build_id, paths, rows, list(row.batches or []))
+        if fingerprint is not None:
+            _LATEST[(self.root, fingerprint)] = opened
+        return opened

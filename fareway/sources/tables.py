@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway import schemas
-from fareway.operators.keys import broadcast_if_small, number_rows
+from fareway.operators.keys import broadcast_if_small, literal_rows, number_rows
 from fareway.operators.staging import SOURCE_ROW_ID
 
 # Bits of a source row id that hold the row's position inside its file.
@@ -82,5 +82,5 @@ def validate_trip_schema(df: DataFrame) -> DataFrame:
         e, f = expected.get(name), found.get(name)
         status = "missing" if f is None else "unexpected" if e is None else "ok" if e == f else "type_differs"
         rows.append((name, e, f, status))
-    return df.sparkSession.createDataFrame(
-        rows, "column_name string, expected_type string, found_type string, status string")
+    return literal_rows(df.sparkSession, rows, [("column_name", "string"), ("expected_type", "string"),
+                                                ("found_type", "string"), ("status", "string")])
