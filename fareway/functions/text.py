@@ -53,12 +53,13 @@ def parse_amount(c, precision: int = 10, scale: int = 2) -> Column:
     Null or empty text gives 0, text with no leading number gives 0, negatives are kept.
     A value beyond the declared precision becomes null, which the column checks report.
     """
-    number = leading_number_text(c)
     dtype = f"decimal({precision},{scale})"
-    return (
-        F.when(F.coalesce(number, F.lit("")) == F.lit(""), F.lit(0).cast(dtype))
-        .otherwise(number.try_cast(dtype))
-    )
+    number = leading_number_text(c)
+    lenient = F.when(F.coalesce(number, F.lit("")) == F.lit(""), F.lit(0).cast(dtype)).otherwise(
+        number.try_cast(dtype))
+    # Well-formed numbers, nearly all of them, parse directly; only the rest pay for the
+    # leading-number pattern.
+    return F.coalesce(strip_cr(c).try_cast(dtype), lenient)
 
 
 def parse_count(c) -> Column:
