@@ -196,6 +196,14 @@ def half_month_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return queries.half_month_change(warehouse_for(spark, source_dir))
 
 
+def borough_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return queries.borough_flows(warehouse_for(spark, source_dir))
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return queries.quarantine_summary(warehouse_for(spark, source_dir).table("quarantine_trip"))
+
+
 # The SQL a user might save: revenue per vendor and payment label in a key range.
 VENDOR_PAYMENT_SQL = """
 SELECT v.VendorName, p.PaymentTypeDesc, count(*) AS Trips, sum(f.TotalAmount) AS Revenue

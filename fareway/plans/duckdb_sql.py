@@ -440,6 +440,24 @@ SELECT borough, zone, service_zone, list(CAST(location_id AS INTEGER) ORDER BY l
 FROM repaired GROUP BY 1, 2, 3 HAVING count(*) >= 2 ORDER BY 1, 2, 3
 """
 
+# Trips and revenue between pickup and dropoff boroughs in March.
+BOROUGH_FLOWS_SQL = STAGED_TRIPS_CTE + f"""
+SELECT PUBorough AS PickupBorough, DOBorough AS DropoffBorough, count(*) AS Trips,
+       CAST(sum(TotalAmount) AS DECIMAL(20,2)) AS Revenue
+FROM stg WHERE {_MARCH} GROUP BY 1, 2 ORDER BY Trips DESC, 1, 2
+"""
+
+# Rejected prepared trips per reason: unparsable pickup, unparsable dropoff, or not after.
+QUARANTINE_SUMMARY_SQL = f"""
+WITH parsed AS (
+  SELECT {_wallclock('pickup_datetime')} AS pu_ts, {_wallclock('dropoff_datetime')} AS do_ts FROM processed_trips
+)
+SELECT CASE WHEN pu_ts IS NULL THEN 'bad_pickup' WHEN do_ts IS NULL THEN 'bad_dropoff'
+            ELSE 'not_after_pickup' END AS reason, count(*) AS rows
+FROM parsed WHERE pu_ts IS NULL OR do_ts IS NULL OR do_ts <= pu_ts
+GROUP BY 1 ORDER BY 1
+"""
+
 # Row counts at each stage of preparation (no sample) and staging.
 LOAD_AUDIT_SQL = STAGED_TRIPS_CTE + """
 SELECT 'read' AS stage, CAST(count(*) AS BIGINT) AS rows FROM trip_records

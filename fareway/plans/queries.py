@@ -211,6 +211,26 @@ def half_month_change(wh: Warehouse, period=cal.DEFAULT_PERIOD, split_day: int =
             .orderBy(F.col("PctChange_H2_vs_H1").desc_nulls_last(), F.col("Borough").asc()))
 
 
+def borough_flows(wh: Warehouse, period=cal.DEFAULT_PERIOD) -> DataFrame:
+    """Trips and revenue from each pickup borough to each dropoff borough.
+
+    The location dimension plays both roles as two broadcast lookups; the aggregate
+    has at most boroughs x boroughs groups.
+    """
+    loc = wh.lookup("dim_location")
+    pu = loc.select(F.col("LocationKey").alias("PickupLocationKey"), F.col("Borough").alias("PickupBorough"))
+    do = loc.select(F.col("LocationKey").alias("DropoffLocationKey"), F.col("Borough").alias("DropoffBorough"))
+    joined = trips_in_period(wh, period).join(pu, "PickupLocationKey").join(do, "DropoffLocationKey")
+    return (joined.groupBy("PickupBorough", "DropoffBorough")
+            .agg(F.count(F.lit(1)).alias("Trips"), F.sum("TotalAmount").cast("decimal(20,2)").alias("Revenue"))
+            .orderBy(F.col("Trips").desc(), "PickupBorough", "DropoffBorough"))
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Rejected prepared trips per rejection reason, to watch the feed's quality."""
+    return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).orderBy("reason")
+
+
 def run_sql(wh: Warehouse, text: str, **params) -> DataFrame:
     """Runs a user's own SQL over the warehouse tables, with named ``:parameters``."""
     wh.register_views()
