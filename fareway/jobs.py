@@ -375,11 +375,12 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     and report dataset with the build and publishes it. Returns every stored table of
     the published build with its row count, followed by the load audit.
     """
-    prepared = prepare.prepared_trips(_trips(spark, source_dir), _zones(spark, source_dir))
+    raw = _trips(spark, source_dir)
+    prepared = prepare.prepared_trips(raw, _zones(spark, source_dir))
     export_path = export.write_prepared_csv(prepared, f"{shared_root(spark)}/fareway/exports")
     text = tables.read_processed(spark, export_path, fmt="csv")
     store = WarehouseStore.shared(spark, "monthly")
     wh = wh_plan.build_warehouse(spark, text, store, extra=reports.monthly_report_tables)
-    counts = audit.load_audit(_trips(spark, source_dir), text).select(
+    counts = audit.load_audit(raw, text).select(
         F.concat(F.lit("audit:"), F.col("stage")).alias("table_name"), F.col("rows").alias("row_count"))
     return wh_plan.build_summary(wh, all_tables=True).unionByName(counts)

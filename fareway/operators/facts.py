@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway import schemas
@@ -83,20 +83,46 @@ def peak_concurrency(fact: DataFrame, keys: list[str] = schemas.CELL_KEYS) -> Da
     return intervals.peak_open(intervals.minute_net(trip_cells(fact), keys), keys)
 
 
+_SUMMED = [("TotalTripDistance", "TripDistance", "decimal(14,3)"), ("TotalFareAmount", "FareAmount", "decimal(14,2)"),
+           ("TotalTotalAmount", "TotalAmount", "decimal(14,2)"), ("TotalTipAmount", "TipAmount", "decimal(14,2)"),
+           ("TotalTollsAmount", "TollsAmount", "decimal(14,2)"),
+           ("TotalDurationMinutes", "TripDurationMinutes", "decimal(14,2)")]
+
+
 def snapshot_from_trips(trips: DataFrame, keys: list[str]) -> DataFrame:
     """Daily snapshot rows from trip rows that carry ``DateKey`` and the cell ``keys``.
 
-    Totals and checkpoint counts come from one partially aggregated pass; the peak
-    comes from the per-minute sweep; both are cell-level and join on the cell keys.
+    One scan of the trips: each trip becomes a pickup event (carrying its measures and
+    checkpoint flags) and, when it ends the same day, a dropoff event. Events are
+    aggregated per cell and minute (partially, before the shuffle), the running count
+    of open trips is taken over at most 1,440 minute rows per cell, and a final
+    aggregate over the same partitioning adds up the cell, so there is no join and no
+    second pass over the trips.
     """
-    measures = trips.groupBy(*keys).agg(*total_terms(), *intervals.open_at_terms())
-    peaks = intervals.peak_open(intervals.minute_net(trips, keys), keys)
-    combined = measures.join(peaks, keys, "left")
-    return combined.select(
-        *keys,
-        *schemas.DAILY_TOTAL_COLUMNS,
-        F.coalesce(F.col("MaxSimultaneousTrips"), F.lit(0)).cast("bigint").alias("MaxSimultaneousTrips"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in intervals.CHECKPOINTS],
+    same_day = F.coalesce(F.col("DateKey") == F.col("DropoffDateKey"), F.lit(False))
+    checkpoint_flags = [
+        (same_day & (F.col("PickupTimeKey") <= m) & (F.col("DropoffTimeKey") >= m)).cast("int").alias(name)
+        for name, m in intervals.CHECKPOINTS.items()
+    ]
+    pickup = F.struct(F.col("PickupTimeKey").alias("TimeKey"), F.lit(1).alias("delta"), F.lit(1).alias("trip"),
+                      *[F.col(src).alias(src) for _, src, _ in _SUMMED], *checkpoint_flags)
+    dropoff = F.struct(F.when(same_day, F.col("DropoffTimeKey")).alias("TimeKey"), F.lit(-1).alias("delta"),
+                       F.lit(0).alias("trip"), *[F.lit(None).cast(trips.schema[src].dataType).alias(src)
+                                                 for _, src, _ in _SUMMED],
+                       *[F.lit(0).alias(name) for name in intervals.CHECKPOINTS])
+    events = trips.select(*keys, F.inline(F.array(pickup, dropoff))).filter(F.col("TimeKey").isNotNull())
+    per_minute = events.groupBy(*keys, "TimeKey").agg(
+        F.sum("delta").alias("net"), F.sum("trip").alias("trips"),
+        *[F.sum(src).alias(src) for _, src, _ in _SUMMED],
+        *[F.sum(name).alias(name) for name in intervals.CHECKPOINTS],
+    )
+    w = Window.partitionBy(*keys).orderBy("TimeKey").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_minute.withColumn("_open", F.sum("net").over(w))
+    return running.groupBy(*keys).agg(
+        F.sum("trips").cast("bigint").alias("TripsCount"),
+        *[F.sum(src).cast(dtype).alias(name) for name, src, dtype in _SUMMED],
+        F.greatest(F.max("_open"), F.lit(0)).cast("bigint").alias("MaxSimultaneousTrips"),
+        *[F.sum(name).cast("bigint").alias(name) for name in intervals.CHECKPOINTS],
     )
 
 

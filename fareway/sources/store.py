@@ -25,7 +25,7 @@ from fareway.session import shared_root
 
 # Bumped whenever the way tables are derived changes, so stored builds made by older
 # code are not reused for new requests.
-LOGIC_VERSION = "fareway-warehouse-1"
+LOGIC_VERSION = "fareway-warehouse-2"
 
 # Builds already opened in this process, by (store root, input fingerprint). Builds never
 # change once published, so reusing the newest one seen is safe.
