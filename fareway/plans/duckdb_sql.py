@@ -114,7 +114,7 @@ HAVING count(*) > 0
 ORDER BY FullDate NULLS FIRST
 """
 
-# Pickups and mean total per hour for the reference borough, busiest first.
+# Pickups and mean total per hour for the default borough (Manhattan), busiest first.
 BUSIEST_HOURS_SQL = STAGED_TRIPS_CTE + f"""
 SELECT CAST(PickupTimeKey // 60 AS INTEGER) AS Hour, count(*) AS Trips,
        CAST(avg(TotalAmount) AS DECIMAL(14,6)) AS AvgTotal
@@ -243,17 +243,17 @@ hours AS (
   FROM stg WHERE {_MARCH} AND lower(PUBorough) = lower('Manhattan') GROUP BY 1
 )"""
 
-# Trip counts per pickup hour for the reference borough, in clock order.
+# Trip counts per pickup hour for the default borough (Manhattan), in clock order.
 TRIPS_BY_HOUR_SQL = _HOURS + """
 SELECT Hour, Trips FROM hours ORDER BY Hour
 """
 
-# Mean trip total per pickup hour for the reference borough, in clock order.
+# Mean trip total per pickup hour for the default borough (Manhattan), in clock order.
 AVG_TOTAL_BY_HOUR_SQL = _HOURS + """
 SELECT Hour, CAST(AvgTotal AS DOUBLE) AS AvgTotal FROM hours ORDER BY Hour
 """
 
-# Cash and card shares of the chosen borough (the reference one, else the busiest).
+# Cash and card shares of the chosen borough (the default one, else the busiest).
 PAYMENT_SPLIT_SQL = STAGED_TRIPS_CTE + f""",
 mix AS (
   SELECT PUBorough AS Borough,
@@ -295,7 +295,7 @@ SELECT Hour, avg(CAST(AvgTotal AS DOUBLE)) FILTER (WHERE DayOfWeekName = 'Saturd
 FROM profile GROUP BY Hour ORDER BY Hour
 """
 
-# Half-month change of the reference boroughs, largest first.
+# Half-month change of the default boroughs, largest first.
 BOROUGH_CHANGE_SQL = _HALVES + """
 SELECT Borough, PctChange_H2_vs_H1 FROM change
 WHERE Borough IN ('Brooklyn', 'Manhattan', 'Queens') AND PctChange_H2_vs_H1 IS NOT NULL
