@@ -21,7 +21,7 @@ from fareway.plans import queries, reports, views
 from fareway.plans import warehouse as wh_plan
 from fareway.session import shared_root
 from fareway.sources import export, tables
-from fareway.sources.store import Warehouse, WarehouseStore, source_fingerprint
+from fareway.sources.store import LOGIC_VERSION, Warehouse, WarehouseStore, source_fingerprint
 from fareway.plans.snapshot import natural_snapshot_store
 from fareway.streaming import streams
 
@@ -334,7 +334,7 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stream_root(spark: SparkSession, kind: str, source_dir: str) -> str:
     """A stable folder per stream kind and source folder, below the shared folder."""
-    tag = hashlib.sha256(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    tag = hashlib.sha256(f"{LOGIC_VERSION}|{source_dir.rstrip('/')}".encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/fareway/streams/{kind}-{tag}"
 
 

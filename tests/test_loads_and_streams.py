@@ -12,6 +12,7 @@ from fareway.plans import warehouse as wh_plan
 from fareway.plans.incremental import incremental_warehouse_load
 from fareway.sources import export, tables
 from fareway.sources.store import WarehouseStore
+from fareway.streaming import streams
 
 NO_ID = [c for c in schemas.STAGE_COLUMNS if c != "StgTripId"]
 
@@ -74,3 +75,20 @@ def test_incremental_load_matches_a_full_build(spark, sf0001, scratch_dir):
 
     assert {r.orphans for r in quality.check_foreign_keys(tabs).collect()} == {0}
     assert {r.duplicates for r in quality.check_unique_keys(tabs).collect()} == {0}
+
+
+def test_prepare_stream_rejects_other_schemas_and_resumes(spark, sf0001, scratch_dir):
+    trips = tables.read_trips(spark, jobs.trips_path(sf0001))
+    inbox = f"{scratch_dir}/inbox"
+    trips.coalesce(1).write.parquet(f"{inbox}/good")
+    trips.withColumn("vendor_id", F.col("vendor_id").cast("bigint")).coalesce(1).write.parquet(f"{inbox}/bad")
+    zones = tables.read_zones(spark, jobs.zones_path(sf0001))
+    out, rejected, checkpoint = f"{scratch_dir}/prepared", f"{scratch_dir}/rejected", f"{scratch_dir}/ck"
+
+    streams.start_prepare_stream(spark, f"{inbox}/*/*.parquet", zones, out, rejected, checkpoint).awaitTermination()
+    prepared = streams.read_batch_table(spark, out)
+    assert prepared.count() == jobs.prepare_trips(spark, sf0001).count()
+    bad = streams.read_batch_table(spark, rejected).collect()
+    assert len(bad) == 1 and "/bad/" in bad[0].path and "vendor_id:bigint" in bad[0].found_schema
+    streams.start_prepare_stream(spark, f"{inbox}/*/*.parquet", zones, out, rejected, checkpoint).awaitTermination()
+    assert streams.read_batch_table(spark, out).count() == prepared.count()
