@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fareway import schemas
 from fareway.operators import dimensions, facts, quality
 from fareway.operators.keys import spread_small_input
-from fareway.operators.staging import quarantine_invalid_trips, stage_trips
+from fareway.operators.staging import SOURCE_ROW_ID, quarantine_invalid_trips, stage_trips
 from fareway.sources.store import Warehouse, WarehouseStore
 
 CHECK_TABLES = ["check_foreign_keys", "check_unique_keys", "check_column_limits"]
@@ -61,6 +61,8 @@ def build_warehouse(spark: SparkSession, processed: DataFrame, store: WarehouseS
     build_id = store.new_build_id()
     paths: dict[str, str] = {}
     rows: dict[str, int] = {}
+    if SOURCE_ROW_ID not in processed.columns:
+        processed = processed.withColumn(SOURCE_ROW_ID, F.monotonically_increasing_id())
     processed = spread_small_input(processed)
 
     first = _store_all(spark, store, build_id, {"stg_trip": stage_trips(processed),

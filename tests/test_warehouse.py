@@ -12,6 +12,7 @@ from fareway import jobs, schemas
 from fareway.operators import quality
 from fareway.plans import queries, reports
 from fareway.plans import warehouse as wh_plan
+from fareway.sources import tables as src
 from fareway.sources.store import Warehouse, WarehouseStore
 
 MARCH = ("2026-03-01", "2026-04-01")
@@ -167,3 +168,23 @@ def test_plans_broadcast_prune_and_stay_in_the_jvm(spark, sf001):
                jobs.fact_daily_zone_vendor(spark, sf001)]:
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_rebuild_gives_the_same_tables(spark, sf0001, scratch_dir):
+    processed = src.read_processed(spark, jobs.processed_path(sf0001))
+    a = wh_plan.build_warehouse(spark, processed, WarehouseStore(spark, f"{scratch_dir}/a"), run_checks=False)
+    b = wh_plan.build_warehouse(spark, processed.repartition(3), WarehouseStore(spark, f"{scratch_dir}/b"),
+                                run_checks=False)
+    for name in schemas.WAREHOUSE_TABLES:
+        ta, tb = a.table(name), b.table(name).select(*a.table(name).columns)
+        assert ta.exceptAll(tb).count() == 0 and tb.exceptAll(ta).count() == 0, name
+
+
+def test_zone_lookup_from_quoted_csv(spark, scratch_dir):
+    path = f"{scratch_dir}/zones.csv"
+    # A made-up lookup with a quoted name holding a comma.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('"LocationID","Borough","Zone","service_zone"\n1,"Kingsmere","Oriel Ridge, North","Outer Zone"\n'
+                 '2,"Unknown","N/A","N/A"\n')
+    got = src.read_zones(spark, path).orderBy("location_id").collect()
+    assert [tuple(r) for r in got] == [(1, "Kingsmere", "Oriel Ridge, North", "Outer Zone"), (2, "Unknown", "N/A", "N/A")]
