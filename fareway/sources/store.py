@@ -172,3 +172,11 @@ class WarehouseStore:
         if fingerprint is not None:
             _LATEST[(self.root, fingerprint)] = opened
         return opened
+
+
+def open_warehouse(spark: SparkSession, root: str, register: bool = True) -> Warehouse | None:
+    """The newest build published below ``root``, its tables registered as views."""
+    wh = WarehouseStore(spark, root).latest()
+    if wh is not None and register:
+        wh.register_views()
+    return wh
