@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from rows import text_rows, trip
 
 from fareway import jobs, schemas
 from fareway.operators import facts, prepare, quality
@@ -92,3 +93,23 @@ def test_prepare_stream_rejects_other_schemas_and_resumes(spark, sf0001, scratch
     assert len(bad) == 1 and "/bad/" in bad[0].path and "vendor_id:bigint" in bad[0].found_schema
     streams.start_prepare_stream(spark, f"{inbox}/*/*.parquet", zones, out, rejected, checkpoint).awaitTermination()
     assert streams.read_batch_table(spark, out).count() == prepared.count()
+
+
+def test_incremental_load_keeps_keys_and_raises_flags(spark, scratch_dir):
+    store = WarehouseStore(spark, f"{scratch_dir}/flags")
+    base = wh_plan.build_warehouse(spark, text_rows(spark, trip("2026-03-02 08:00:00", "2026-03-02 08:10:00",
+                                                                 pu_zone="Oriel Ridge")), store, run_checks=False)
+    before = {r.Zone: r for r in base.table("dim_location").collect()}
+    assert before["Oriel Ridge"].IsAirport == 0
+    batch = text_rows(spark, trip("2026-03-05 08:00:00", "2026-03-05 08:10:00", pu_zone="Oriel Ridge",
+                                  airport_fee="1.75", vendor_id="Helix"))
+    grown = incremental_warehouse_load(spark, store, base, batch, "b1")
+    after = {r.Zone: r for r in grown.table("dim_location").collect()}
+    assert after["Oriel Ridge"].LocationKey == before["Oriel Ridge"].LocationKey
+    assert after["Oriel Ridge"].IsAirport == 1
+    vendors = {r.VendorName: r.VendorKey for r in grown.table("dim_vendor").collect()}
+    assert vendors["Helix"] > vendors["Curb Mobility, LLC"]
+    days = [r.DateKey for r in grown.table("dim_date").orderBy("DateKey").collect()]
+    assert days == [20260302, 20260303, 20260304, 20260305]
+    assert grown.table("fact_trip").select("FactTripKey").distinct().count() == 2
+    assert grown.table("fact_daily_zone_vendor").count() == 2
