@@ -8,8 +8,11 @@ adds only what the batch brings:
 * dimensions are rewritten (they are small): existing members keep their keys and
   values, except that ``IsAirport``/``IsCBD`` may turn from 0 to 1; new members get new
   keys after the largest existing one; the calendar grows to cover the new range;
-* the daily snapshot is recomputed only for the pickup days the batch touches, from
-  those days' fact partitions; rows of other days are carried over unchanged.
+* the daily snapshot is recomputed only for the pickup days the batch touches: the
+  batch's cell totals are added to the stored ones and its per-minute nets to the
+  stored nets (kept as ``daily_minute_net``; the first load derives them from the
+  fact once), from which the peaks are recomputed; rows of other days are carried
+  over unchanged.
 
 Loaded batch ids are kept in the manifest, so loading the same batch again adds
 nothing, and an interrupted load publishes nothing.
@@ -21,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway import schemas
-from fareway.operators import dimensions, facts
+from fareway.operators import dimensions, facts, intervals
 from fareway.operators.keys import number_rows
 from fareway.operators.staging import SOURCE_ROW_ID, stage_trips
+from fareway.plans.snapshot import merged_nets, merged_totals, snapshot_rows
 from fareway.sources.store import Warehouse, WarehouseStore
 
 
@@ -37,7 +41,6 @@ def _extend(existing: DataFrame, new_members: DataFrame, natural: list[str], key
 
 def extend_dimensions(wh: Warehouse, stg_new: DataFrame) -> dict[str, DataFrame]:
     """The dimensions of ``wh`` extended by the members seen in ``stg_new``."""
-    spark = stg_new.sparkSession
     old = {n: wh.table(n) for n in schemas.WAREHOUSE_TABLES if n.startswith("dim_")}
     out = {"dim_time_of_day": old["dim_time_of_day"], "dim_passenger_group": old["dim_passenger_group"]}
 
@@ -102,10 +105,25 @@ def incremental_warehouse_load(spark: SparkSession, store: WarehouseStore, wh: W
     rows["fact_trip"] += fact_new.count()
 
     touched = [r.PickupDateKey for r in fact_new.select("PickupDateKey").distinct().collect()]
-    all_facts = Warehouse(spark, build_id, {"fact_trip": paths["fact_trip"]}, {}).table("fact_trip")
-    refreshed = facts.fact_daily_zone_vendor(all_facts.filter(F.col("PickupDateKey").isin(touched)))
-    kept = wh.table("fact_daily_zone_vendor").filter(~F.col("DateKey").isin(touched))
-    daily = kept.select(*schemas.DAILY_FACT_COLUMNS).unionByName(refreshed.select(*schemas.DAILY_FACT_COLUMNS))
+    in_days = F.col("DateKey").isin(touched)
+    keys = schemas.CELL_KEYS
+    if "daily_minute_net" in wh.paths:
+        old_nets = wh.table("daily_minute_net")
+    else:
+        old_nets = intervals.minute_net(facts.trip_cells(wh.table("fact_trip")), keys)
+    batch_cells = facts.trip_cells(fact_new)
+    nets_days = merged_nets(batch_cells, old_nets.filter(in_days), keys)
+    nets = old_nets.filter(~in_days).select(*keys, "TimeKey", "net").unionByName(nets_days)
+    nets_path = store.write(build_id, "daily_minute_net", nets, partition_by=["DateKey"])
+    stored_nets = spark.read.parquet(nets_path)
+    paths["daily_minute_net"] = [nets_path]
+    rows["daily_minute_net"] = stored_nets.count()
+
+    old_daily = wh.table("fact_daily_zone_vendor")
+    totals = merged_totals(batch_cells, old_daily.filter(in_days), keys)
+    refreshed = snapshot_rows(totals, stored_nets.filter(in_days), keys)
+    daily = old_daily.filter(~in_days).select(*schemas.DAILY_FACT_COLUMNS).unionByName(
+        refreshed.select(*schemas.DAILY_FACT_COLUMNS))
     daily_path = store.write(build_id, "fact_daily_zone_vendor", daily, partition_by=["DateKey"],
                              sort_by=["DateKey", "PickupLocationKey", "VendorKey"])
     paths["fact_daily_zone_vendor"] = [daily_path]

@@ -37,6 +37,37 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def merged_totals(trips: DataFrame, old: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Additive cell measures of ``trips`` added to the stored cells ``old``."""
+    totals = trips.groupBy(*keys).agg(*facts.total_terms(), *intervals.open_at_terms())
+    if old is not None:
+        totals = totals.unionByName(old.select(*keys, *_ADDITIVE))
+    return totals.groupBy(*keys).agg(
+        F.sum("TripsCount").cast("bigint").alias("TripsCount"),
+        F.sum("TotalTripDistance").cast("decimal(14,3)").alias("TotalTripDistance"),
+        *[F.sum(c).cast("decimal(14,2)").alias(c) for c in schemas.DAILY_TOTAL_COLUMNS[2:]],
+        *[F.sum(c).cast("bigint").alias(c) for c in intervals.CHECKPOINTS],
+    )
+
+
+def merged_nets(trips: DataFrame, old: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Per cell and minute: the nets of ``trips`` added to the stored nets ``old``."""
+    nets = intervals.minute_net(trips, keys)
+    if old is not None:
+        nets = nets.unionByName(old.select(*keys, "TimeKey", "net"))
+    return nets.groupBy(*keys, "TimeKey").agg(F.sum("net").cast("bigint").alias("net"))
+
+
+def snapshot_rows(totals: DataFrame, nets: DataFrame, keys: list[str]) -> DataFrame:
+    """Snapshot rows from merged cell totals and merged minute nets."""
+    peaks = intervals.peak_open(nets, keys)
+    return totals.join(peaks, keys, "left").select(
+        *keys, *schemas.DAILY_TOTAL_COLUMNS,
+        F.coalesce(F.col("MaxSimultaneousTrips"), F.lit(0)).cast("bigint").alias("MaxSimultaneousTrips"),
+        *intervals.CHECKPOINTS,
+    )
+
+
 class DailySnapshotStore:
     """Stored snapshot, minute nets and merged-batch log below ``root``.
 
@@ -105,35 +136,17 @@ class DailySnapshotStore:
 
     def _compute_pending(self, trips: DataFrame, batch_id: str) -> bool:
         keys = self.keys
-        batch_totals = trips.groupBy(*keys).agg(*facts.total_terms(), *intervals.open_at_terms())
-        batch_nets = intervals.minute_net(trips, keys)
-        days = [r.DateKey for r in batch_totals.select("DateKey").distinct().collect()]
+        days = [r.DateKey for r in trips.select("DateKey").distinct().collect()]
         if not days:
             return False
         old_snap = _read(self.spark, self.snapshot_path)
         old_min = _read(self.spark, self.minutes_path)
-        totals = batch_totals
-        nets = batch_nets
-        if old_snap is not None:
-            totals = totals.unionByName(old_snap.filter(F.col("DateKey").isin(days)).select(*keys, *_ADDITIVE))
-        if old_min is not None:
-            nets = nets.unionByName(old_min.filter(F.col("DateKey").isin(days)).select(*keys, "TimeKey", "net"))
-        merged_totals = totals.groupBy(*keys).agg(
-            F.sum("TripsCount").cast("bigint").alias("TripsCount"),
-            F.sum("TotalTripDistance").cast("decimal(14,3)").alias("TotalTripDistance"),
-            *[F.sum(c).cast("decimal(14,2)").alias(c) for c in schemas.DAILY_TOTAL_COLUMNS[2:]],
-            *[F.sum(c).cast("bigint").alias(c) for c in intervals.CHECKPOINTS],
-        )
-        merged_nets = nets.groupBy(*keys, "TimeKey").agg(F.sum("net").cast("bigint").alias("net"))
-        merged_nets.write.mode("overwrite").parquet(self._pending(batch_id, "minutes"))
+        in_days = F.col("DateKey").isin(days)
+        nets = merged_nets(trips, None if old_min is None else old_min.filter(in_days), keys)
+        nets.write.mode("overwrite").parquet(self._pending(batch_id, "minutes"))
         stored_nets = self.spark.read.parquet(self._pending(batch_id, "minutes"))
-        peaks = intervals.peak_open(stored_nets, keys)
-        snap = merged_totals.join(peaks, keys, "left").select(
-            *keys, *schemas.DAILY_TOTAL_COLUMNS,
-            F.coalesce(F.col("MaxSimultaneousTrips"), F.lit(0)).cast("bigint").alias("MaxSimultaneousTrips"),
-            *intervals.CHECKPOINTS,
-        )
-        snap.write.mode("overwrite").parquet(self._pending(batch_id, "snapshot"))
+        totals = merged_totals(trips, None if old_snap is None else old_snap.filter(in_days), keys)
+        snapshot_rows(totals, stored_nets, keys).write.mode("overwrite").parquet(self._pending(batch_id, "snapshot"))
         return True
 
     def _replace_days(self, rows: DataFrame, path: str) -> None:
