@@ -24,16 +24,21 @@ from pyspark.sql import functions as F
 
 from fareway import schemas
 from fareway.operators import dimensions, facts, quality
-from fareway.operators.keys import spread_small_input
 from fareway.operators.staging import SOURCE_ROW_ID, quarantine_invalid_trips, stage_trips
 from fareway.sources.store import Warehouse, WarehouseStore
 
 CHECK_TABLES = ["check_foreign_keys", "check_unique_keys", "check_column_limits"]
 
 
-def _store(spark: SparkSession, store: WarehouseStore, build_id: str, name: str, df: DataFrame,
+def _store(spark: SparkSession, store: WarehouseStore, build_id: str, name: str, df,
            paths: dict, rows: dict, partition_by=None, sort_by=None) -> DataFrame:
-    """Writes one table of the build; its row count is observed during the write."""
+    """Writes one table of the build; its row count is observed during the write.
+
+    ``df`` may also be a function that builds the DataFrame, so that planning happens
+    on the writing thread too.
+    """
+    if callable(df):
+        df = df()
     seen = Observation(f"rows-{name}-{uuid.uuid4().hex}")
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     paths[name] = store.write(build_id, name, observed, partition_by=partition_by, sort_by=sort_by)
@@ -41,7 +46,7 @@ def _store(spark: SparkSession, store: WarehouseStore, build_id: str, name: str,
     return spark.read.parquet(paths[name])
 
 
-def _store_all(spark: SparkSession, store: WarehouseStore, build_id: str, frames: dict[str, DataFrame],
+def _store_all(spark: SparkSession, store: WarehouseStore, build_id: str, frames: dict,
                paths: dict, rows: dict) -> dict[str, DataFrame]:
     """Writes independent tables concurrently, so their small jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(frames)))) as pool:
@@ -63,7 +68,6 @@ def build_warehouse(spark: SparkSession, processed: DataFrame, store: WarehouseS
     rows: dict[str, int] = {}
     if SOURCE_ROW_ID not in processed.columns:
         processed = processed.withColumn(SOURCE_ROW_ID, F.monotonically_increasing_id())
-    processed = spread_small_input(processed)
 
     first = _store_all(spark, store, build_id, {"stg_trip": stage_trips(processed),
                                                 "quarantine_trip": quarantine_invalid_trips(processed)},
@@ -75,17 +79,18 @@ def build_warehouse(spark: SparkSession, processed: DataFrame, store: WarehouseS
 
     fact = _store(spark, store, build_id, "fact_trip", facts.fact_trip(stg, dims, rows), paths, rows,
                   partition_by=["PickupDateKey"], sort_by=["PickupDateKey", "PickupLocationKey", "FactTripKey"])
-    _store(spark, store, build_id, "fact_daily_zone_vendor", facts.fact_daily_zone_vendor(fact), paths, rows,
-           partition_by=["DateKey"], sort_by=["DateKey", "PickupLocationKey", "VendorKey"])
+    daily = _store(spark, store, build_id, "fact_daily_zone_vendor", facts.fact_daily_zone_vendor(fact), paths,
+                   rows, partition_by=["DateKey"], sort_by=["DateKey", "PickupLocationKey", "VendorKey"])
 
     if run_checks:
-        tables = {name: spark.read.parquet(paths[name]) for name in schemas.WAREHOUSE_TABLES}
+        stored = {"stg_trip": stg, **dims, "fact_trip": fact, "fact_daily_zone_vendor": daily}
+        tables = {name: stored[name] for name in schemas.WAREHOUSE_TABLES}
         checks = {
-            "check_foreign_keys": quality.check_foreign_keys(tables, rows),
-            "check_unique_keys": quality.check_unique_keys(tables),
-            "check_column_limits": quality.check_column_limits(tables),
+            "check_foreign_keys": lambda: quality.check_foreign_keys(tables, rows).coalesce(1),
+            "check_unique_keys": lambda: quality.check_unique_keys(tables).coalesce(1),
+            "check_column_limits": lambda: quality.check_column_limits(tables).coalesce(1),
         }
-        _store_all(spark, store, build_id, {n: df.coalesce(1) for n, df in checks.items()}, paths, rows)
+        _store_all(spark, store, build_id, checks, paths, rows)
 
     if extra is not None:
         more = extra(Warehouse(spark, build_id, paths, rows))

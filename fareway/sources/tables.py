@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway import schemas
-from fareway.operators.keys import broadcast_if_small, literal_rows, number_rows
+from fareway.operators.keys import broadcast_if_small, literal_rows, number_rows, spread_small_input
 from fareway.operators.staging import SOURCE_ROW_ID
 
 # Bits of a source row id that hold the row's position inside its file.
@@ -43,7 +43,7 @@ def with_source_row_id(spark: SparkSession, df: DataFrame, path: str, name: str
     ordinals = file_ordinals(spark, path)
     n_files = len(df.inputFiles())
     tagged = df.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-    joined = tagged.join(broadcast_if_small(ordinals, n_files), "_file")
+    joined = spread_small_input(tagged).join(broadcast_if_small(ordinals, n_files), "_file")
     row_id = F.shiftleft(F.col("_file_ordinal").cast("bigint"), ROW_INDEX_BITS) + F.col("_row")
     return joined.withColumn(name, row_id).drop("_file", "_row", "_file_ordinal")
 
@@ -66,7 +66,7 @@ def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.csv(path, schema=schemas.PREPARED_TEXT_SCHEMA, header=True, quote='"', escape='"',
                         multiLine=False, mode="PERMISSIVE")
-    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in schemas.PREPARED_COLUMNS])
+    return spread_small_input(df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in schemas.PREPARED_COLUMNS]))
 
 
 def validate_trip_schema(df: DataFrame) -> DataFrame:
