@@ -55,8 +55,12 @@ def parse_amount(c, precision: int = 10, scale: int = 2) -> Column:
     """
     dtype = f"decimal({precision},{scale})"
     number = leading_number_text(c)
+    # Exponent forms beyond the decimal type's reach (such as 0E40 or 1E-40) go through
+    # a double, only when the value is within the declared range.
+    bound = float(10 ** (precision - scale))
+    via_double = number.try_cast("double")
     lenient = F.when(F.coalesce(number, F.lit("")) == F.lit(""), F.lit(0).cast(dtype)).otherwise(
-        number.try_cast(dtype))
+        F.coalesce(number.try_cast(dtype), F.when(F.abs(via_double) < bound, via_double.try_cast(dtype))))
     # Well-formed numbers, nearly all of them, parse directly; only the rest pay for the
     # leading-number pattern.
     return F.coalesce(strip_cr(c).try_cast(dtype), lenient)
@@ -65,7 +69,9 @@ def parse_amount(c, precision: int = 10, scale: int = 2) -> Column:
 def parse_count(c) -> Column:
     """Integer part of the leading number; null for null or empty text, 0 for junk."""
     number = leading_number_text(c)
-    value = F.when(F.coalesce(number, F.lit("")) == F.lit(""), F.lit(0)).otherwise(number.try_cast("decimal(38,10)").try_cast("int"))
+    exact = number.try_cast("decimal(38,10)").try_cast("int")
+    value = F.when(F.coalesce(number, F.lit("")) == F.lit(""), F.lit(0)).otherwise(
+        F.coalesce(exact, number.try_cast("double").try_cast("int")))
     return F.when(is_blank(c), F.lit(None).cast("int")).otherwise(value)
 
 

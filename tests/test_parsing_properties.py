@@ -38,7 +38,7 @@ def expected_count(s: str | None):
 TEXT = st.text(alphabet="0123456789.,+-eE a\r", max_size=12)
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(TEXT, st.none()), min_size=20, max_size=120))
 def test_amounts_and_counts_follow_the_leading_number_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
