@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,7 +62,9 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     tasks. Inputs that already have enough splits are returned unchanged, so large
     inputs are never shuffled by this.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        return df
+    return df.repartition(cores) if splits < cores else df
