@@ -113,3 +113,15 @@ def test_incremental_load_keeps_keys_and_raises_flags(spark, scratch_dir):
     assert days == [20260302, 20260303, 20260304, 20260305]
     assert grown.table("fact_trip").select("FactTripKey").distinct().count() == 2
     assert grown.table("fact_daily_zone_vendor").count() == 2
+
+
+def test_monthly_refresh_publishes_checks_and_reports(spark, sf0001):
+    summary = {r.table_name: r.row_count for r in jobs.refresh_warehouse(spark, sf0001).collect()}
+    prepared = jobs.prepare_trips(spark, sf0001).count()
+    assert summary["audit:prepared"] == summary["audit:text_rows"] == prepared
+    assert summary["stg_trip"] + summary["quarantine_trip"] == prepared
+    assert summary["audit:staged"] == summary["stg_trip"] == summary["fact_trip"]
+    for name in ["check_foreign_keys", "check_unique_keys", "q_daily_revenue", "q_reconcile_facts",
+                 "report_kpis", "report_payment_split", "report_concentration_curve"]:
+        assert name in summary, name
+    assert summary["check_foreign_keys"] == 14 and summary["report_kpis"] == 1
