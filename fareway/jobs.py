@@ -200,6 +200,10 @@ def borough_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     return queries.borough_flows(warehouse_for(spark, source_dir))
 
 
+def vendor_day_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return queries.vendor_day_share(warehouse_for(spark, source_dir))
+
+
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return queries.quarantine_summary(warehouse_for(spark, source_dir).table("quarantine_trip"))
 

@@ -447,6 +447,24 @@ SELECT PUBorough AS PickupBorough, DOBorough AS DropoffBorough, count(*) AS Trip
 FROM stg WHERE {_MARCH} GROUP BY 1, 2 ORDER BY Trips DESC, 1, 2
 """
 
+# Each vendor's trips and revenue per pickup day of March, with its share of the day.
+VENDOR_DAY_SHARE_SQL = STAGED_TRIPS_CTE + f""",
+cells AS (
+  SELECT CAST(PickupDT AS DATE) AS FullDate, VendorName, count(*) AS Trips,
+         CAST(sum(TotalAmount) AS DECIMAL(20,2)) AS Revenue
+  FROM stg WHERE {_MARCH} GROUP BY 1, 2
+),
+days AS (SELECT *, sum(Trips) OVER (PARTITION BY FullDate) AS dt, sum(Revenue) OVER (PARTITION BY FullDate) AS dr
+         FROM cells)
+SELECT FullDate, VendorName, Trips, Revenue,
+       CAST({half_up('Trips * 100', 'dt', 100)} AS DECIMAL(10,2)) AS TripSharePct,
+       CASE WHEN dr = 0 THEN NULL
+            WHEN dr > 0 THEN CAST({half_up(_cents('Revenue') + ' * 100', _cents('dr'), 100)} AS DECIMAL(10,2))
+            ELSE CAST({half_up('-' + _cents('Revenue') + ' * 100', _cents('-dr'), 100)} AS DECIMAL(10,2)) END
+         AS RevenueSharePct
+FROM days ORDER BY FullDate, VendorName
+"""
+
 # Rejected prepared trips per reason: unparsable pickup, unparsable dropoff, or not after.
 QUARANTINE_SUMMARY_SQL = f"""
 WITH parsed AS (

@@ -226,6 +226,26 @@ def borough_flows(wh: Warehouse, period=cal.DEFAULT_PERIOD) -> DataFrame:
             .orderBy(F.col("Trips").desc(), "PickupBorough", "DropoffBorough"))
 
 
+def vendor_day_share(wh: Warehouse, period=cal.DEFAULT_PERIOD) -> DataFrame:
+    """Each vendor's trips and revenue per pickup day, with its share of the day's.
+
+    The day totals are a window partitioned by day over the (day, vendor) aggregate,
+    so no step gathers more than one day's few vendor rows.
+    """
+    vendors = wh.lookup("dim_vendor").select("VendorKey", "VendorName")
+    days = wh.lookup("dim_date").select(F.col("DateKey").alias("PickupDateKey"), "FullDate")
+    cells = (trips_in_period(wh, period).groupBy("PickupDateKey", "VendorKey")
+             .agg(F.count(F.lit(1)).alias("Trips"), F.sum("TotalAmount").cast("decimal(20,2)").alias("Revenue")))
+    day = Window.partitionBy("PickupDateKey")
+    shares = cells.withColumns({"_day_trips": F.sum("Trips").over(day), "_day_revenue": F.sum("Revenue").over(day)})
+    trip_share = F.round(F.col("Trips").cast("decimal(20,0)") * 100 / F.col("_day_trips"), 2)
+    revenue_share = F.round(F.try_divide(F.col("Revenue") * 100, F.nullif(F.col("_day_revenue"), F.lit(0))), 2)
+    return (shares.join(days, "PickupDateKey").join(vendors, "VendorKey")
+            .select("FullDate", "VendorName", "Trips", "Revenue", trip_share.cast("decimal(10,2)").alias("TripSharePct"),
+                    revenue_share.cast("decimal(10,2)").alias("RevenueSharePct"))
+            .orderBy("FullDate", "VendorName"))
+
+
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     """Rejected prepared trips per rejection reason, to watch the feed's quality."""
     return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).orderBy("reason")

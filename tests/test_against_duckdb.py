@@ -39,6 +39,7 @@ CASES = {
     "stream_prepare_trips": (jobs.stream_prepare_trips, sql.PREPARED_TRIPS_SQL),
     "borough_flows": (jobs.borough_flows, sql.BOROUGH_FLOWS_SQL),
     "quarantine_summary": (jobs.quarantine_summary, sql.QUARANTINE_SUMMARY_SQL),
+    "vendor_day_share": (jobs.vendor_day_share, sql.VENDOR_DAY_SHARE_SQL),
 }
 
 
@@ -51,7 +52,7 @@ def test_matches_duckdb_at_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", ["prepare_trips", "distinct_trip_records", "dim_date", "daily_revenue",
                                   "payment_mix", "revenue_pareto", "half_month_change", "load_audit",
                                   "stream_daily_zone_vendor", "report_kpis", "quarantine_summary",
-                                  "borough_flows"])
+                                  "borough_flows", "vendor_day_share"])
 def test_matches_duckdb_on_odd_rows(spark, odd, name):
     job, statement = CASES[name]
     assert diff(job(spark, odd), odd, statement) == []
