@@ -77,26 +77,32 @@ def _stg(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar of every day from the earliest staged pickup to the latest staged dropoff."""
     return dimensions.dim_date(_stg(spark, source_dir))
 
 
 def dim_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendor names seen in staging, with surrogate keys and warehouse vendor codes."""
     return dimensions.dim_vendor(_stg(spark, source_dir))
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Locations named by borough, zone and service zone over both trip roles, with flags."""
     return dimensions.dim_location(_stg(spark, source_dir))
 
 
 def dim_rate_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate labels seen in staging, with surrogate keys."""
     return dimensions.dim_rate_code(_stg(spark, source_dir))
 
 
 def dim_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment labels seen in staging, with surrogate keys."""
     return dimensions.dim_payment_type(_stg(spark, source_dir))
 
 
 def dim_trip_characteristics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The combinations of the four trip flags that occur, with surrogate keys."""
     return dimensions.dim_trip_characteristics(_stg(spark, source_dir))
 
 
@@ -112,22 +118,27 @@ def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_zone_vendor_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup day, vendor and pickup location: trips and six summed measures."""
     return facts.daily_zone_vendor_totals(_fact(spark, source_dir))
 
 
 def open_trips_at_checkpoints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cell: same-day trips open at 09:00 and at 18:00."""
     return facts.open_trips_at_checkpoints(_fact(spark, source_dir))
 
 
 def peak_concurrency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cell: the largest number of the cell's trips open in the same minute."""
     return facts.peak_concurrency(_fact(spark, source_dir))
 
 
 def open_trips_by_minute(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cell and event minute: the running count of open trips behind the peak."""
     return facts.open_trips_by_minute(_fact(spark, source_dir))
 
 
 def fact_daily_zone_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily zone-vendor snapshot recomputed from the stored trip fact."""
     return facts.fact_daily_zone_vendor(_fact(spark, source_dir))
 
 
@@ -137,41 +148,50 @@ def _tables(spark: SparkSession, source_dir: str) -> tuple[Warehouse, dict]:
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan references of the fourteen fact foreign keys."""
     wh, tabs = _tables(spark, source_dir)
     return quality.check_foreign_keys(tabs, wh.rows)
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate values of every primary and unique key of the warehouse."""
     return quality.check_unique_keys(_tables(spark, source_dir)[1])
 
 
 def check_column_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values breaking the not-null, width and decimal-range rules of the warehouse."""
     return quality.check_column_limits(_tables(spark, source_dir)[1])
 
 
 # Analytical questions, with the defaults of the monthly report.
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and revenue per pickup day of the month, with the total row first."""
     return queries.daily_revenue(warehouse_for(spark, source_dir))
 
 
 def busiest_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickups and mean total per hour for the default pickup borough, busiest first."""
     return queries.busiest_hours(warehouse_for(spark, source_dir))
 
 
 def airport_weekend_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekend airport trips from 20:00 to 23:59 by weekday name and hour."""
     return queries.airport_weekend_profile(warehouse_for(spark, source_dir))
 
 
 def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cash, card and all trips per pickup borough of the month."""
     return queries.payment_mix(warehouse_for(spark, source_dir))
 
 
 def revenue_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickup zones making up the first 70% of the month's revenue."""
     return queries.revenue_pareto(warehouse_for(spark, source_dir))
 
 
 def top_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten (pickup day, pickup location) cells with the most revenue."""
     return queries.top_cells(warehouse_for(spark, source_dir))
 
 
@@ -185,26 +205,32 @@ def drill_through(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of cells where the trip fact and the daily snapshot disagree."""
     return queries.reconcile_facts(warehouse_for(spark, source_dir))
 
 
 def reconcile_cells_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cells where the trip fact and the daily snapshot disagree."""
     return queries.reconcile_cells_detail(warehouse_for(spark, source_dir))
 
 
 def half_month_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per pickup borough in days 1-15 against later days, and the change."""
     return queries.half_month_change(warehouse_for(spark, source_dir))
 
 
 def borough_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and revenue from each pickup borough to each dropoff borough."""
     return queries.borough_flows(warehouse_for(spark, source_dir))
 
 
 def vendor_day_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vendor's trips and revenue per pickup day with its share of the day."""
     return queries.vendor_day_share(warehouse_for(spark, source_dir))
 
 
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected prepared trips counted per rejection reason."""
     return queries.quarantine_summary(warehouse_for(spark, source_dir).table("quarantine_trip"))
 
 
@@ -230,38 +256,47 @@ def run_saved_query(spark: SparkSession, source_dir: str) -> DataFrame:
 # Report datasets.
 
 def report_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline trips, revenue and revenue per trip of the month."""
     return reports.kpis(daily_revenue(spark, source_dir))
 
 
 def report_revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The month's daily revenue series for a line chart."""
     return reports.revenue_by_day(daily_revenue(spark, source_dir))
 
 
 def report_trips_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip counts per pickup hour for the default borough, in clock order."""
     return reports.trips_by_hour(busiest_hours(spark, source_dir))
 
 
 def report_avg_total_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean trip total per pickup hour for the default borough, in clock order."""
     return reports.avg_total_by_hour(busiest_hours(spark, source_dir))
 
 
 def report_payment_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cash and card shares of the default borough, else of the busiest borough."""
     return reports.payment_split(payment_mix(spark, source_dir))
 
 
 def report_concentration_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank, revenue and cumulative share of the Pareto zones."""
     return reports.concentration_curve(revenue_pareto(spark, source_dir))
 
 
 def report_airport_value_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hour by weekend-day matrix of the mean airport-trip total."""
     return reports.airport_value_matrix(airport_weekend_profile(spark, source_dir))
 
 
 def report_borough_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Half-month change for the default list of boroughs, largest first."""
     return reports.borough_change(half_month_change(spark, source_dir))
 
 
 def trip_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each trip fact row with the labels of every dimension role it points to."""
     return views.trip_star_view(warehouse_for(spark, source_dir))
 
 
@@ -281,27 +316,33 @@ def _zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repair_zone_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The zone lookup with its two placeholder rows made consistent."""
     return prepare.repair_zone_lookup(_zones(spark, source_dir))
 
 
 def sample_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An exact-size seeded sample of the raw trips for a trial load."""
     return sampling.sample_trips(_trips(spark, source_dir), SAMPLE_SIZE, SAMPLE_SEED)
 
 
 def drop_missing_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips that have a passenger count (zero kept)."""
     return prepare.drop_missing_passengers(_trips(spark, source_dir))
 
 
 def decode_trip_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips with code labels and a defaulted store-and-forward flag."""
     return prepare.decode_trip_codes(_trips(spark, source_dir))
 
 
 def enrich_trip_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips with pickup and dropoff names from the repaired lookup."""
     zones = prepare.repair_zone_lookup(_zones(spark, source_dir))
     return prepare.enrich_trip_zones(_trips(spark, source_dir), zones)
 
 
 def distinct_trip_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips without exact repeats."""
     return prepare.distinct_trip_records(_trips(spark, source_dir))
 
 
@@ -318,18 +359,22 @@ def export_prepared_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_trip_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw trip table's columns and types against the expected twenty."""
     return tables.validate_trip_schema(_trips(spark, source_dir))
 
 
 def unmatched_location_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per role and location id that the zone lookup does not know."""
     return prepare.unmatched_location_ids(_trips(spark, source_dir), _zones(spark, source_dir))
 
 
 def location_name_merges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lookup ids whose names coincide and so become one warehouse location."""
     return prepare.location_name_merges(prepare.repair_zone_lookup(_zones(spark, source_dir)))
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts read, sampled, dropped, prepared, staged and rejected."""
     processed = tables.read_processed(spark, processed_path(source_dir), with_ids=False)
     return audit.load_audit(_trips(spark, source_dir), processed)
 
