@@ -16,10 +16,9 @@ keys fixed for all readers of the build.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway import schemas
@@ -32,18 +31,17 @@ CHECK_TABLES = ["check_foreign_keys", "check_unique_keys", "check_column_limits"
 
 def _store(spark: SparkSession, store: WarehouseStore, build_id: str, name: str, df,
            paths: dict, rows: dict, partition_by=None, sort_by=None) -> DataFrame:
-    """Writes one table of the build; its row count is observed during the write.
+    """Writes one table of the build and records its row count.
 
     ``df`` may also be a function that builds the DataFrame, so that planning happens
-    on the writing thread too.
+    on the writing thread too. The count reads only the Parquet footers.
     """
     if callable(df):
         df = df()
-    seen = Observation(f"rows-{name}-{uuid.uuid4().hex}")
-    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    paths[name] = store.write(build_id, name, observed, partition_by=partition_by, sort_by=sort_by)
-    rows[name] = int(seen.get["rows"])
-    return spark.read.parquet(paths[name])
+    paths[name] = store.write(build_id, name, df, partition_by=partition_by, sort_by=sort_by)
+    stored = spark.read.parquet(paths[name])
+    rows[name] = stored.count()
+    return stored
 
 
 def _store_all(spark: SparkSession, store: WarehouseStore, build_id: str, frames: dict,
