@@ -130,6 +130,8 @@ def start_daily_snapshot_stream(spark: SparkSession, processed_glob: str, store:
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(processed_glob))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_daily_zone_vendor(store, stage_trips(batch, id_col=None), f"stream-{batch_id}")
+        staged = stage_trips(batch, id_col=None).persist()
+        merge_daily_zone_vendor(store, staged, f"stream-{batch_id}")
+        staged.unpersist()
 
     return _start(source, handle, checkpoint, available_now, "daily_zone_vendor")
