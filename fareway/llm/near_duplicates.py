@@ -8,25 +8,31 @@ verified on their full n-gram sets.
 
 A group of thousands of near copies must not become millions of pairs. So each node is first
 compared with one leader per prefix, and the verified links are joined into components. Then
-only nodes that share a prefix with another component are compared with its members.
+only nodes that share a prefix with another component are compared with its members, by
+sketches of their MinHash values first.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareway.llm.components import connected_components
-from fareway.llm.storage import stored
+from fareway.llm.storage import discard, stored
 
 TREES = 24
 MAX_DEPTH = 8
 BLANK_RUN = r"[\x20\x09-\x0D]+"
+# MinHash values of a text; a byte of each makes its sketch, the first ones are the tries' prefixes.
+HASHES = 256
 # A text's n-grams are hashed in blocks of this many, which bounds the memory for long texts.
 BLOCK = 8192
 
@@ -38,14 +44,17 @@ def prefix_depth(similarity: float, recall: float, trees: int = TREES) -> int:
 
 
 def ngram_sets(docs: DataFrame, n: int, depth: int, id_col: str, text_col: str) -> DataFrame:
-    """One row per document: doc_id, node, ngrams (hashes of its set) and prefixes (one per tree).
+    """One row per document: doc_id, node, ngrams (hashes of its set), prefixes and sketch.
 
-    Shorter texts are one n-gram of all their words; texts without words have none.
+    Prefixes are hashes that name the tree too: TREES short ones of ``depth`` values, then as
+    many long ones, which go on with the values of the next tree. Shorter texts are one n-gram of all their words; texts without words have none.
     """
     rng = np.random.default_rng(7)
-    factors = rng.integers(0, 2**63, TREES * depth, dtype="u8") * np.uint64(2) + np.uint64(1)
+    factors = rng.integers(0, 2**63, HASHES, dtype="u8") * np.uint64(2) + np.uint64(1)
     places = rng.integers(0, 2**63, max(n, depth), dtype="u8") * np.uint64(2) + np.uint64(1)
 
+    trees = np.arange(TREES, dtype="u8")
+
     def mixed(x: np.ndarray) -> np.ndarray:
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         return x ^ (x >> np.uint64(32))
@@ -60,7 +69,7 @@ def ngram_sets(docs: DataFrame, n: int, depth: int, id_col: str, text_col: str)
             for k in range(n):
                 windows += words[k:k + count] * places[k]
             windows = mixed(windows)
-            nodes, sets, prefixes = [], [], []
+            nodes, sets, prefixes, sketches = [], [], [], []
             for start, end in zip(ends[:-1], ends[1:]):
                 if end - start >= n:
                     grams = np.unique(windows[start:end - n + 1])
@@ -71,9 +80,12 @@ def ngram_sets(docs: DataFrame, n: int, depth: int, id_col: str, text_col: str)
                 if len(grams):
                     least = np.min([(grams[i:i + BLOCK, None] * factors).min(axis=0)
                                     for i in range(0, len(grams), BLOCK)], axis=0)
-                    prefixes.append(mixed((least.reshape(TREES, depth) * places[:depth]).sum(axis=1, dtype="u8")).view("i8"))
+                    short = mixed((least[:TREES * depth].reshape(TREES, depth) * places[:depth]).sum(axis=1, dtype="u8") + trees)
+                    prefixes.append(np.concatenate([short, mixed(short + np.roll(short, -1) * places[0])]).view("i8"))
+                    sketches.append(least.astype("u1").view("i8"))
                 else:
                     prefixes.append(np.zeros(0, "i8"))
+                    sketches.append(np.zeros(0, "i8"))
 
             def lists_of(arrays: list[np.ndarray]) -> pa.ListArray:
                 offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype("i4")
@@ -81,13 +93,23 @@ def ngram_sets(docs: DataFrame, n: int, depth: int, id_col: str, text_col: str)
 
             if nodes:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(nodes, pa.int64()), lists_of(sets), lists_of(prefixes)],
-                    ["doc_id", "node", "ngrams", "prefixes"])
+                    [batch.column("doc_id"), pa.array(nodes, pa.int64()), lists_of(sets), lists_of(prefixes), lists_of(sketches)],
+                    ["doc_id", "node", "ngrams", "prefixes", "sketch"])
 
     words = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), BLANK_RUN), lambda w: w != "")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(hashed, f"doc_id {id_type}, node long, ngrams array<int>, prefixes array<long>")
+    return texts.mapInArrow(hashed, f"doc_id {id_type}, node long, ngrams array<int>, prefixes array<long>, sketch array<long>")
+
+
+def may_be_similar(x: Column, y: Column, similarity: float) -> Column:
+    """Whether two sketches allow this similarity; of pairs right at it, one in 2,000 is missed.
+
+    Bytes of equal MinHash values agree in 8 bits, others in 4 on average.
+    """
+    agreeing = 8 * HASHES - reduce(add, [F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(HASHES // 8)])
+    spread = math.sqrt(HASHES * (1 - similarity) * (16 * similarity + 2))
+    return agreeing >= 4 * HASHES * (1 + similarity) - 3.3 * spread
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -96,9 +118,11 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     known = sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("ngrams").alias("ngrams"))
     known = stored(known, "ngram-sets")
     shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(known.select(F.col("node").alias("a"), F.col("ngrams").alias("x")), "a")
+    found = stored(pairs.join(known.select(F.col("node").alias("a"), F.col("ngrams").alias("x")), "a")
             .join(known.select(F.col("node").alias("b"), F.col("ngrams").alias("y")), "b")
-            .where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b"))
+            .where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b"), "links")
+    discard(known)
+    return found
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.999,
@@ -115,37 +139,42 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
     """
     depth = prefix_depth(similarity, recall)
     sets = stored(ngram_sets(docs, n, depth, id_col, text_col), "ngrams")
-    nodes = stored(sets.select("node", F.posexplode("prefixes").alias("tree", "prefix")).distinct(), "prefixes")
+    members = stored(sets.select("doc_id", "node"), "members")
 
-    # The long prefix of a tree goes on with the values of the next tree.
-    following = nodes.select("node", F.pmod(F.col("tree") - 1, F.lit(TREES)).alias("tree"), F.col("prefix").alias("rest"))
-    longer = nodes.join(following, ["node", "tree"]).select(
-        "node", (F.col("tree") + TREES).alias("tree"), F.xxhash64("prefix", "rest").alias("prefix"))
-    tries = nodes.select("node", "tree", "prefix").union(longer)
-    leaders = tries.groupBy("tree", "prefix").agg(F.min("node").alias("b"), F.max("node").alias("top")).where("b != top")
-    led = tries.join(leaders, ["tree", "prefix"]).where("node != b").select(F.col("node").alias("a"), "b").distinct()
-    links = stored(verified(stored(led, "candidates"), sets, similarity), "links")
+    # Each prefix picks its leader by an order of its own, so a text meets several leaders.
+    tries = sets.select("node", F.posexplode("prefixes").alias("at", "prefix"))
+    leaders = tries.groupBy("prefix").agg(
+        F.min(F.struct(F.xxhash64("node", "prefix"), "node"))["node"].alias("b"),
+        F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("prefix", "b")
+    led = stored(tries.join(leaders, "prefix").where("node != b").select(
+        F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct(), "candidates")
+    links = verified(led, sets, similarity)
 
     # What is left: nodes that share a short prefix with a component that they are not part of.
-    parts = nodes.join(connected_components(links), "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    mixed = parts.groupBy("tree", "prefix").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    parts = stored(parts.join(mixed, ["tree", "prefix"]), "parts")
-    strays = parts.where("component != low").select("tree", "prefix", F.col("node").alias("x"), F.col("component").alias("of_x"))
-    met = (strays.join(parts, ["tree", "prefix"]).where("of_x != component")
+    parts = tries.where(F.col("at") < TREES).select("node", "prefix").join(
+        connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = parts.groupBy("prefix").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("most")).where("low != high")
+    parts = stored(parts.join(mixed.select("prefix", "most"), "prefix").distinct(), "parts")
+    sketches = sets.join(parts.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("sketch").alias("sketch"))
+    parts = stored(parts.join(sketches, "node"), "parts")
+    strays = parts.where("component != most").select(
+        "prefix", F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("sketch").alias("sketch_x"))
+    met = (strays.join(parts, (strays["prefix"] == parts["prefix"]) & (F.col("of_x") != F.col("component"))
+                       & may_be_similar(F.col("sketch_x"), F.col("sketch"), similarity))
            .select(F.greatest("x", "node").alias("a"), F.least("x", "node").alias("b")).distinct())
     unseen = stored(met.join(led, ["a", "b"], "left_anti"), "candidates")
-    links = stored(links.union(verified(unseen, sets, similarity)), "links")
+    links = links.union(verified(unseen, sets, similarity))
+    discard(sets)
 
     ends = links.select(F.col("a").alias("node")).union(links.select(F.col("b").alias("node")))
     degrees = ends.groupBy("node").agg(F.count("*").alias("n_links"))
-    texts = (sets.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
+    texts = (members.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
              .join(degrees, "node", "left").join(connected_components(links), "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     texts = stored(texts, "texts")
     classes = texts.groupBy("component").agg(F.min("first").alias("class_id"))
     found = texts.join(classes, "component").select(
         "node", "class_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "n_copies")
-    return sets.select("doc_id", "node").join(found, "node").select(
+    return members.join(found, "node").select(
         "doc_id", "class_id", "n_links", "n_copies", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("is_first"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareway.llm.storage import stored
+from fareway.llm.storage import discard, stored
 from fareway.llm.tokens import load_encoding
 
 END_OF_DOCUMENT = 0
@@ -113,12 +113,14 @@ def pack_documents(docs: DataFrame, rank_file: str, capacity: int = 2048, id_col
     repeated rows are packed each time, other columns are ignored, and an empty table gives
     an empty result.
     """
-    pieces = token_pieces(docs, rank_file, capacity, id_col, text_col, keep_ids)
+    # Stored first, as a range sort reads its input twice.
+    pieces = stored(token_pieces(docs, rank_file, capacity, id_col, text_col, keep_ids), "pieces")
     tie = F.xxhash64("doc_id", "piece")
     ranked = stored(
         pieces.repartitionByRange(F.col("length").desc(), tie, "doc_id", "piece")
         .sortWithinPartitions(F.col("length").desc(), tie, "doc_id", "piece")
         .withColumn("position", F.monotonically_increasing_id()), "packing")
+    discard(pieces)
     # At most one row per length and task border, as the table is sorted by length.
     runs = (ranked.groupBy(F.shiftright("position", POSITION_BITS).alias("task"), "length").count()
             .orderBy("task").collect())

@@ -67,8 +67,8 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.size(x).cast("long").alias("n_lines"),
             (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("lines"),
         *[F.regexp_count(text, F.lit(pattern)).cast("long").alias(name) for name, pattern in CHARACTERS.items()])
-    return (docs.withColumn("_m", measures)
-            .withColumn("measures", F.struct("_m.words.*", "_m.lines.*", *[f"_m.{name}" for name in CHARACTERS])).drop("_m"))
+    return docs.withColumn("measures", measures).withColumn(
+        "measures", F.struct("measures.words.*", "measures.lines.*", *[f"measures.{name}" for name in CHARACTERS]))
 
 
 @dataclass(frozen=True)
@@ -136,23 +136,23 @@ def estimate_rates(votes: DataFrame, names: list[str], good_share: float, rounds
     return rates
 
 
-def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES,
-                    good_share: float = 0.9, threshold: float = 0.5) -> DataFrame:
-    """One row per document: its id as doc_id, measures, votes, base_failed, quality and kept.
+def judge_documents(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES,
+                    good_share: float = 0.9, threshold: float = 0.5, keep_text: bool = True) -> DataFrame:
+    """``docs``, without its text if not ``keep_text``, with a struct ``verdict``: the measures, votes, base_failed, quality and kept.
 
     base_failed marks texts of fewer than MIN_WORDS words or with more than
     MAX_REPEAT_PERCENT percent of repeated words; they are never kept. The others are kept if
-    their posterior ``quality``, which starts from the expected ``good_share``, reaches ``threshold``. Null and empty texts have no words,
-    repeated rows are judged alike, other columns are ignored, no rows give no rows.
+    their posterior ``quality``, which starts from the expected ``good_share``, reaches
+    ``threshold``. Null and empty texts have no words, repeated rows are judged alike, all
+    columns of ``docs`` but one named verdict pass unchanged, and no rows give no rows.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    measured = stored(text_measures(texts).select("doc_id", "measures.*"), "measures")
-    whole = F.struct(*[F.col(c) for c in measured.columns if c != "doc_id"])
-    names = [f"vote_{rule.name}" for rule in rules]
-    voted = measured.withColumn("_m", whole).withColumns(
-        {name: rule.vote(F.col("_m")) for name, rule in zip(names, rules)}).drop("_m")
-    rates = estimate_rates(voted, names, good_share)
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (voted.withColumn("base_failed", failed)
-            .withColumn("quality", _posterior([F.col(n) for n in names], good_share, rates))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold)))
+    measured = text_measures(docs.drop("verdict"), text_col)
+    measured = stored(measured if keep_text else measured.drop(text_col), "measures")
+    m, names = F.col("measures"), [f"vote_{rule.name}" for rule in rules]
+    votes = [rule.vote(m).alias(name) for rule, name in zip(rules, names)]
+    rates = estimate_rates(measured.select(*votes), names, good_share)
+    failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
+    quality = _posterior([rule.vote(m) for rule in rules], good_share, rates)
+    return measured.withColumn("verdict", F.struct(
+        "measures.*", *votes, failed.alias("base_failed"), quality.alias("quality"),
+        (~failed & (quality >= threshold)).alias("kept"))).drop("measures")

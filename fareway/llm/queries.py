@@ -7,11 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareway.llm.chat import format_conversations
+from fareway.llm.code_search import nearest_vectors
+from fareway.llm.html_text import extract_main_text
+from fareway.llm.license_scan import scan_licenses
 from fareway.llm.mixing import mix_documents, text_topic
 from fareway.llm.near_duplicates import near_duplicates
 from fareway.llm.packing import pack_documents
 from fareway.llm.quality_classifier import in_held_out_fold, score_documents, train_quality_model
 from fareway.llm.quality_rules import judge_documents
+from fareway.llm.warc import read_records, write_archives
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,9 +35,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are good enough to train on, with the measures behind it."""
-    judged = judge_documents(read_table(spark, folder, "documents"))
+    texts = read_table(spark, folder, "documents").select("doc_id", "text")
+    judged = judge_documents(texts, keep_text=False).select("doc_id", "verdict.*")
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judged.select(*first, *[F.col(c) for c in judged.columns if c not in first])
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +63,29 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     mixed = mix_documents(docs.select("doc_id", "source", "lang", "text"), text_topic(F.col("text")), document_tokens())
     return mixed.select("doc_id", "source", "lang", "mix.*")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back from them by their index."""
+    index = write_archives(read_table(spark, folder, "pages"))
+    return read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest others, by binary code, of every embedding whose id is a multiple of 20."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=10)
+
+
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that is no snapshot of a longer one, ready for training."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document refers to."""
+    return scan_licenses(read_table(spark, folder, "documents"))
