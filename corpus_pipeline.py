@@ -20,7 +20,7 @@ from fareway.llm.storage import stored
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the weakly supervised quality rules keep."""
-    return docs.join(judge_documents(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    return judge_documents(docs).where("verdict.kept").select(*docs.columns)
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +31,9 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every class of near duplicates."""
-    return docs.join(near_duplicates(docs).where("is_first").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    first = near_duplicates(docs).where("is_first").select("doc_id")
+    # Merged at every size: the kept ids grow with the corpus, so they are never broadcast.
+    return docs.join(first.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
