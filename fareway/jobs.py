@@ -10,6 +10,7 @@ matches the current files (see ``sources.store``).
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from fareway.sources.store import LOGIC_VERSION, Warehouse, WarehouseStore, sour
 from fareway.plans.snapshot import natural_snapshot_store
 from fareway.streaming import streams
 
+LOG = logging.getLogger(__name__)
+
 
 def trips_path(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/trip_records.parquet"
@@ -347,14 +350,28 @@ def distinct_trip_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prepare_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Prepared trips from the raw records and the repaired zone lookup (no sample)."""
-    return prepare.prepared_trips(_trips(spark, source_dir), _zones(spark, source_dir))
+    """Prepared trips from the raw records and the repaired zone lookup (no sample).
+
+    Also writes them as a CSV export in a new folder and logs its path and the rows read,
+    sampled, dropped and kept.
+    """
+    trips = _trips(spark, source_dir)
+    prepared = prepare.prepared_trips(trips, _zones(spark, source_dir))
+    path = export.write_prepared_csv(prepared, _exports(spark))
+    counts = audit.preparation_counts(trips).collect()
+    LOG.info("prepared trips in %s: %s", path, ", ".join(f"{r.stage} {r.rows}" for r in counts))
+    return prepared
+
+
+def _exports(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/fareway/exports"
 
 
 def export_prepared_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the prepared trips as a CSV export in a new folder and reads it back."""
-    root = f"{shared_root(spark)}/fareway/exports"
-    _, rows = export.export_prepared_csv(prepare_trips(spark, source_dir), root)
+    prepared = prepare.prepared_trips(_trips(spark, source_dir), _zones(spark, source_dir))
+    path, rows = export.export_prepared_csv(prepared, _exports(spark))
+    LOG.info("prepared trips in %s", path)
     return rows
 
 
@@ -381,16 +398,19 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Streams over the folder's files.
 
-def _stream_root(spark: SparkSession, kind: str, source_dir: str) -> str:
-    """A stable folder per stream kind and source folder, below the shared folder."""
-    tag = hashlib.sha256(f"{LOGIC_VERSION}|{source_dir.rstrip('/')}".encode("utf-8")).hexdigest()[:16]
+def _stream_root(spark: SparkSession, kind: str, files: str) -> str:
+    """A folder per stream kind and state of the source files, below the shared folder.
+
+    A file that was replaced in place starts the stream anew, as its old rows are stale.
+    """
+    tag = hashlib.sha256(f"{LOGIC_VERSION}|{files}|{source_fingerprint(spark, [files])}".encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/fareway/streams/{kind}-{tag}"
 
 
 def stream_prepare_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prepares the folder's trip files as a stream, then returns the stored table."""
-    root = _stream_root(spark, "prepare", source_dir)
     glob = f"{source_dir.rstrip('/')}/trip_records*.parquet"
+    root = _stream_root(spark, "prepare", glob)
     q = streams.start_prepare_stream(spark, glob, _zones(spark, source_dir), f"{root}/prepared",
                                      f"{root}/rejected_files", f"{root}/_checkpoint")
     q.awaitTermination()
@@ -399,8 +419,8 @@ def stream_prepare_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_stage_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stages the folder's prepared text files as a stream; returns the staged rows."""
-    root = _stream_root(spark, "stage", source_dir)
     glob = f"{source_dir.rstrip('/')}/processed_trips*.parquet"
+    root = _stream_root(spark, "stage", glob)
     q = streams.start_stage_stream(spark, glob, root, f"{root}/_checkpoint")
     q.awaitTermination()
     return streams.read_batch_table(spark, f"{root}/stg_trip").select(*schemas.STAGE_COLUMNS)
@@ -408,14 +428,26 @@ def stream_stage_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_daily_zone_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keeps the natural-key daily snapshot current from streamed prepared trips."""
-    root = _stream_root(spark, "daily", source_dir)
     glob = f"{source_dir.rstrip('/')}/processed_trips*.parquet"
+    root = _stream_root(spark, "daily", glob)
     store = natural_snapshot_store(spark, f"{root}/snapshot_store")
     q = streams.start_daily_snapshot_stream(spark, glob, store, f"{root}/_checkpoint")
     q.awaitTermination()
     return store.snapshot()
 
 
+def guarded_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads a new build and publishes it only if it keeps every key constraint.
+
+    One row per constraint: constraint_name, violations and whether the build was published.
+    """
+    path = processed_path(source_dir)
+    wh = wh_plan.build_warehouse(spark, tables.read_processed(spark, path), WarehouseStore.shared(spark),
+                                 fingerprint=source_fingerprint(spark, [path]), require_valid=True)
+    checks = {name: wh.table(name) for name in ("check_foreign_keys", "check_unique_keys")}
+    return wh_plan.constraint_violations(checks).withColumn("published", F.lit(wh.published))
+
+
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly run end to end, from raw trip records.
 
@@ -426,10 +458,12 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     raw = _trips(spark, source_dir)
     prepared = prepare.prepared_trips(raw, _zones(spark, source_dir))
-    export_path = export.write_prepared_csv(prepared, f"{shared_root(spark)}/fareway/exports")
+    export_path = export.write_prepared_csv(prepared, _exports(spark))
     text = tables.read_processed(spark, export_path, fmt="csv")
     store = WarehouseStore.shared(spark, "monthly")
-    wh = wh_plan.build_warehouse(spark, text, store, extra=reports.monthly_report_tables)
+    wh = wh_plan.build_warehouse(spark, text, store, extra=reports.monthly_report_tables, require_valid=True)
+    if not wh.published:
+        raise RuntimeError(f"build {wh.build_id} breaks key constraints and is not published; see its check tables")
     counts = audit.load_audit(raw, text).select(
         F.concat(F.lit("audit:"), F.col("stage")).alias("table_name"), F.col("rows").alias("row_count"))
     return wh_plan.build_summary(wh, all_tables=True).unionByName(counts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway import schemas
@@ -50,16 +50,21 @@ def trip_cells(fact: DataFrame) -> DataFrame:
     return fact.withColumnRenamed("PickupDateKey", "DateKey")
 
 
+def total(column: str, dtype: str) -> Column:
+    """The sum of a measure; 0 where no row has a value."""
+    return F.coalesce(F.sum(column), F.lit(0)).cast(dtype)
+
+
 def total_terms() -> list:
     """Additive measures of a cell: trip count and exact decimal sums."""
     return [
         F.count(F.lit(1)).alias("TripsCount"),
-        F.sum("TripDistance").cast("decimal(14,3)").alias("TotalTripDistance"),
-        F.sum("FareAmount").cast("decimal(14,2)").alias("TotalFareAmount"),
-        F.sum("TotalAmount").cast("decimal(14,2)").alias("TotalTotalAmount"),
-        F.sum("TipAmount").cast("decimal(14,2)").alias("TotalTipAmount"),
-        F.sum("TollsAmount").cast("decimal(14,2)").alias("TotalTollsAmount"),
-        F.sum("TripDurationMinutes").cast("decimal(14,2)").alias("TotalDurationMinutes"),
+        total("TripDistance", "decimal(14,3)").alias("TotalTripDistance"),
+        total("FareAmount", "decimal(14,2)").alias("TotalFareAmount"),
+        total("TotalAmount", "decimal(14,2)").alias("TotalTotalAmount"),
+        total("TipAmount", "decimal(14,2)").alias("TotalTipAmount"),
+        total("TollsAmount", "decimal(14,2)").alias("TotalTollsAmount"),
+        total("TripDurationMinutes", "decimal(14,2)").alias("TotalDurationMinutes"),
     ]
 
 
@@ -120,7 +125,7 @@ def snapshot_from_trips(trips: DataFrame, keys: list[str]) -> DataFrame:
     running = per_minute.withColumn("_open", F.sum("net").over(w))
     return running.groupBy(*keys).agg(
         F.sum("trips").cast("bigint").alias("TripsCount"),
-        *[F.sum(src).cast(dtype).alias(name) for name, src, dtype in _SUMMED],
+        *[total(src, dtype).alias(name) for name, src, dtype in _SUMMED],
         F.greatest(F.max("_open"), F.lit(0)).cast("bigint").alias("MaxSimultaneousTrips"),
         *[F.sum(name).cast("bigint").alias(name) for name in intervals.CHECKPOINTS],
     )

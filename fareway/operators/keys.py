@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,18 +52,3 @@ def literal_rows(spark, rows: list[tuple], fields: list[tuple[str, str]]) -> Dat
         return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
     structs = [F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, fields)]) for row in rows]
     return spark.range(1).select(F.inline(F.array(*structs)))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """``df`` spread over every core when it arrives in fewer splits than that.
-
-    A few unsplittable files would otherwise run a wide projection in a handful of
-    tasks. Inputs that already have enough splits are returned unchanged, so large
-    inputs are never shuffled by this.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        return df
-    return df.repartition(cores) if splits < cores else df

@@ -155,7 +155,10 @@ def _limit_terms(table: str, df: DataFrame) -> list[tuple[str, str, F.Column]]:
     for c, (p, s) in DECIMALS.get(table, {}).items():
         if c in df.columns:
             bound = F.lit(10 ** (p - s)).cast("decimal(38,0)")
-            terms.append((c, "range", F.count_if(F.abs(F.col(c).cast("decimal(38,10)")) >= bound)))
+            beyond = F.abs(F.col(c).cast("decimal(38,10)")) >= bound
+            if c not in nullable:  # staging leaves out only numbers that are too wide for the column
+                beyond = F.col(c).isNull() | beyond
+            terms.append((c, "range", F.count_if(beyond)))
     return terms
 
 

@@ -80,7 +80,8 @@ def incremental_warehouse_load(spark: SparkSession, store: WarehouseStore, wh: W
     paths = {n: list(p) for n, p in wh.paths.items()}
     rows = dict(wh.rows)
 
-    offset = (wh.table("stg_trip").agg(F.max("StgTripId")).first()[0] or -1) + 1
+    top = wh.table("stg_trip").agg(F.max("StgTripId")).first()[0]
+    offset = 0 if top is None else top + 1
     batch = processed_batch
     if SOURCE_ROW_ID not in batch.columns:
         batch = batch.withColumn(SOURCE_ROW_ID, F.monotonically_increasing_id())

@@ -206,7 +206,7 @@ def half_month_change(wh: Warehouse, period=cal.DEFAULT_PERIOD, split_day: int =
         F.sum(F.when(F.col("Day") > split_day, F.col("TotalAmount"))).cast("decimal(20,2)").alias("Rev_H2"),
     )
     diff = (F.col("Rev_H2") - F.col("Rev_H1")).cast("decimal(21,2)")
-    pct = F.round(F.try_divide(diff * 100, F.nullif(F.col("Rev_H1"), F.lit(0))), 2).cast("decimal(10,2)")
+    pct = F.round(F.try_divide(diff * 100, F.nullif(F.col("Rev_H1"), F.lit(0))), 2).try_cast("decimal(10,2)")
     return (halves.select("Borough", "Rev_H1", "Rev_H2", diff.alias("Diff_Rev"), pct.alias("PctChange_H2_vs_H1"))
             .orderBy(F.col("PctChange_H2_vs_H1").desc_nulls_last(), F.col("Borough").asc()))
 
@@ -241,8 +241,8 @@ def vendor_day_share(wh: Warehouse, period=cal.DEFAULT_PERIOD) -> DataFrame:
     trip_share = F.round(F.col("Trips").cast("decimal(20,0)") * 100 / F.col("_day_trips"), 2)
     revenue_share = F.round(F.try_divide(F.col("Revenue") * 100, F.nullif(F.col("_day_revenue"), F.lit(0))), 2)
     return (shares.join(days, "PickupDateKey").join(vendors, "VendorKey")
-            .select("FullDate", "VendorName", "Trips", "Revenue", trip_share.cast("decimal(10,2)").alias("TripSharePct"),
-                    revenue_share.cast("decimal(10,2)").alias("RevenueSharePct"))
+            .select("FullDate", "VendorName", "Trips", "Revenue", trip_share.try_cast("decimal(10,2)").alias("TripSharePct"),
+                    revenue_share.try_cast("decimal(10,2)").alias("RevenueSharePct"))
             .orderBy("FullDate", "VendorName"))
 
 

@@ -13,8 +13,8 @@ same-day dropoffs (at most 1,440 rows per cell). Merging a batch:
    rewritten;
 5. records the batch as merged.
 
-A repeated batch id is skipped. A merge stopped after step 4 resumes from the pending
-folder instead of recomputing, so a restart never counts a batch twice.
+A repeated batch id is skipped. A merge stopped after the pending folder is complete,
+which a ready record says, resumes from it instead of recomputing, so a restart never counts a batch twice.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ def merged_totals(trips: DataFrame, old: DataFrame | None, keys: list[str]) -> D
         totals = totals.unionByName(old.select(*keys, *_ADDITIVE))
     return totals.groupBy(*keys).agg(
         F.sum("TripsCount").cast("bigint").alias("TripsCount"),
-        F.sum("TotalTripDistance").cast("decimal(14,3)").alias("TotalTripDistance"),
-        *[F.sum(c).cast("decimal(14,2)").alias(c) for c in schemas.DAILY_TOTAL_COLUMNS[2:]],
+        facts.total("TotalTripDistance", "decimal(14,3)").alias("TotalTripDistance"),
+        *[facts.total(c, "decimal(14,2)").alias(c) for c in schemas.DAILY_TOTAL_COLUMNS[2:]],
         *[F.sum(c).cast("bigint").alias(c) for c in intervals.CHECKPOINTS],
     )
 
@@ -90,9 +90,9 @@ class DailySnapshotStore:
     def _pending(self, batch_id: str, part: str) -> str:
         return f"{self.root}/_pending/batch_id={batch_id}/{part}"
 
-    def merged_batches(self) -> set[str]:
+    def has_merged(self, batch_id: str) -> bool:
         log = _read(self.spark, f"{self.root}/_batches")
-        return set() if log is None else {r.batch_id for r in log.select("batch_id").distinct().collect()}
+        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
 
     def snapshot(self) -> DataFrame:
         """The current snapshot rows (empty, with the right columns, before any merge)."""
@@ -119,16 +119,16 @@ class DailySnapshotStore:
         ``facts.natural_trip_cells`` or ``facts.trip_cells`` give them.
         """
         batch_id = str(batch_id)
-        if batch_id in self.merged_batches():
+        if self.has_merged(batch_id):
             return self.snapshot()
-        pending_snap = _read(self.spark, self._pending(batch_id, "snapshot"))
-        pending_min = _read(self.spark, self._pending(batch_id, "minutes"))
-        if pending_snap is None or pending_min is None:
+        # The ready record is written last: without it the pending tables may be incomplete.
+        if _read(self.spark, self._pending(batch_id, "ready")) is None:
             if not self._compute_pending(trips, batch_id):
                 self._log(batch_id)
                 return self.snapshot()
-            pending_snap = self.spark.read.parquet(self._pending(batch_id, "snapshot"))
-            pending_min = self.spark.read.parquet(self._pending(batch_id, "minutes"))
+            self._write_id(batch_id, self._pending(batch_id, "ready"))
+        pending_snap = self.spark.read.parquet(self._pending(batch_id, "snapshot"))
+        pending_min = self.spark.read.parquet(self._pending(batch_id, "minutes"))
         self._replace_days(pending_min, self.minutes_path)
         self._replace_days(pending_snap, self.snapshot_path)
         self._log(batch_id)
@@ -154,8 +154,10 @@ class DailySnapshotStore:
          .option("partitionOverwriteMode", "dynamic").partitionBy("DateKey").parquet(path))
 
     def _log(self, batch_id: str) -> None:
-        log = literal_rows(self.spark, [(batch_id,)], [("batch_id", "string")])
-        log.coalesce(1).write.mode("append").parquet(f"{self.root}/_batches")
+        self._write_id(batch_id, f"{self.root}/_batches")
+
+    def _write_id(self, batch_id: str, path: str) -> None:
+        literal_rows(self.spark, [(batch_id,)], [("batch_id", "string")]).coalesce(1).write.mode("append").parquet(path)
 
 
 def natural_snapshot_store(spark: SparkSession, root: str) -> DailySnapshotStore:

@@ -54,12 +54,14 @@ def _store_all(spark: SparkSession, store: WarehouseStore, build_id: str, frames
 
 
 def build_warehouse(spark: SparkSession, processed: DataFrame, store: WarehouseStore,
-                    fingerprint: str = "", run_checks: bool = True, extra=None) -> Warehouse:
+                    fingerprint: str = "", run_checks: bool = True, extra=None,
+                    require_valid: bool = False) -> Warehouse:
     """Builds, stores and publishes every warehouse table from prepared text trips.
 
     Each run writes a new build and replaces the published one as a whole; nothing is
     appended to an earlier build. ``extra``, if given, maps the unpublished build to
-    more tables (query and report results) that are stored and published with it.
+    more tables (query and report results) that are stored and published with it. With
+    ``require_valid``, a build with orphans or duplicate keys is returned unpublished.
     """
     build_id = store.new_build_id()
     paths: dict[str, str] = {}
@@ -88,7 +90,9 @@ def build_warehouse(spark: SparkSession, processed: DataFrame, store: WarehouseS
             "check_unique_keys": lambda: quality.check_unique_keys(tables).coalesce(1),
             "check_column_limits": lambda: quality.check_column_limits(tables).coalesce(1),
         }
-        _store_all(spark, store, build_id, checks, paths, rows)
+        results = _store_all(spark, store, build_id, checks, paths, rows)
+        if require_valid and not constraint_violations(results).where("violations > 0").isEmpty():
+            return Warehouse(spark, build_id, paths, rows, published=False)
 
     if extra is not None:
         more = extra(Warehouse(spark, build_id, paths, rows))
@@ -97,6 +101,12 @@ def build_warehouse(spark: SparkSession, processed: DataFrame, store: WarehouseS
     return store.publish(build_id, paths, rows, fingerprint=fingerprint, kind="full")
 
 
+def constraint_violations(checks: dict[str, DataFrame]) -> DataFrame:
+    """Orphans per foreign key and duplicates per unique key: constraint_name, violations."""
+    return checks["check_foreign_keys"].select("constraint_name", F.col("orphans").alias("violations")).unionByName(
+        checks["check_unique_keys"].select(F.col("key_name").alias("constraint_name"), F.col("duplicates").alias("violations")))
+
+
 def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
     """The eleven warehouse tables of a build, by name."""
     return {name: wh.table(name) for name in schemas.WAREHOUSE_TABLES}

@@ -27,9 +27,10 @@ from fareway.session import shared_root
 # code are not reused for new requests.
 LOGIC_VERSION = "fareway-warehouse-2"
 
-# Builds already opened in this process, by (store root, input fingerprint). Builds never
-# change once published, so reusing the newest one seen is safe.
-_LATEST: dict[tuple[str, str], "Warehouse"] = {}
+# Builds already opened, by Spark application, store root and input fingerprint. Builds
+# never change once published, so reusing the newest one seen is safe; the frames of an
+# ended application are not.
+_LATEST: dict[tuple[str, str, str], "Warehouse"] = {}
 
 MANIFEST_SCHEMA = (
     "created string, kind string, fingerprint string, "
@@ -53,7 +54,8 @@ class Warehouse:
     """The tables of one published build, opened lazily from their stored paths."""
 
     def __init__(self, spark: SparkSession, build_id: str, paths: dict, rows: dict[str, int],
-                 batches: list[str] | None = None):
+                 batches: list[str] | None = None, published: bool = True):
+        self.published = published
         self.spark = spark
         self.build_id = build_id
         self.paths = {n: [p] if isinstance(p, str) else list(p) for n, p in paths.items()}
@@ -98,6 +100,9 @@ class WarehouseStore:
         """The store below the cluster's shared folder (``spark.checkpoint.dir``)."""
         return cls(spark, f"{shared_root(spark)}/fareway/{name}")
 
+    def _seen(self, fingerprint: str) -> tuple[str, str, str]:
+        return self.spark.sparkContext.applicationId, self.root, fingerprint
+
     @staticmethod
     def new_build_id() -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -145,7 +150,7 @@ class WarehouseStore:
             tables.alias("tables"), batch_list.alias("batches"))
         manifest.coalesce(1).write.mode("overwrite").json(f"{self.root}/manifests/build_id={build_id}")
         found = Warehouse(self.spark, build_id, listed, rows, batches)
-        _LATEST[(self.root, fingerprint)] = found
+        _LATEST[self._seen(fingerprint)] = found
         return found
 
     def manifests(self) -> DataFrame | None:
@@ -156,8 +161,8 @@ class WarehouseStore:
 
     def latest(self, fingerprint: str | None = None) -> Warehouse | None:
         """The newest published build (with a matching input fingerprint, if given)."""
-        if fingerprint is not None and (self.root, fingerprint) in _LATEST:
-            return _LATEST[(self.root, fingerprint)]
+        if fingerprint is not None and self._seen(fingerprint) in _LATEST:
+            return _LATEST[self._seen(fingerprint)]
         found = self.manifests()
         if found is None:
             return None
@@ -170,7 +175,7 @@ class WarehouseStore:
         rows = {t.name: int(t.rows) for t in row.tables}
         opened = Warehouse(self.spark, row.build_id, paths, rows, list(row.batches or []))
         if fingerprint is not None:
-            _LATEST[(self.root, fingerprint)] = opened
+            _LATEST[self._seen(fingerprint)] = opened
         return opened
 
 

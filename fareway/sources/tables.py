@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway import schemas
-from fareway.operators.keys import broadcast_if_small, literal_rows, number_rows, spread_small_input
+from fareway.operators.keys import broadcast_if_small, literal_rows, number_rows
 from fareway.operators.staging import SOURCE_ROW_ID
 
 # Bits of a source row id that hold the row's position inside its file.
@@ -30,7 +32,8 @@ def file_ordinals(spark: SparkSession, path: str) -> DataFrame:
 
     Only the file listing is read (no content), so this is as small as the file count.
     """
-    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("_file"))
+    # The metadata column spells paths as it does for the rows of the same files.
+    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("_file"))
     return number_rows(files, ["_file"], "_file_ordinal")
 
 
@@ -43,7 +46,7 @@ def with_source_row_id(spark: SparkSession, df: DataFrame, path: str, name: str
     ordinals = file_ordinals(spark, path)
     n_files = len(df.inputFiles())
     tagged = df.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-    joined = spread_small_input(tagged).join(broadcast_if_small(ordinals, n_files), "_file")
+    joined = tagged.join(broadcast_if_small(ordinals, n_files), "_file")
     row_id = F.shiftleft(F.col("_file_ordinal").cast("bigint"), ROW_INDEX_BITS) + F.col("_row")
     return joined.withColumn(name, row_id).drop("_file", "_row", "_file_ordinal")
 
@@ -66,21 +69,26 @@ def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.csv(path, schema=schemas.PREPARED_TEXT_SCHEMA, header=True, quote='"', escape='"',
                         multiLine=False, mode="PERMISSIVE")
-    return spread_small_input(df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in schemas.PREPARED_COLUMNS]))
+    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in schemas.PREPARED_COLUMNS])
 
 
 def validate_trip_schema(df: DataFrame) -> DataFrame:
-    """Compares a trip table's columns and types with the expected 20.
+    """Compares the columns and types of every file of a trip table with the expected 20.
 
     One row per expected or found column: expected_type, found_type and status 'ok',
-    'missing', 'unexpected' or 'type_differs'. Only the schema is inspected.
+    'missing', 'unexpected' or 'type_differs'. A column that is right in some files only is
+    reported as in the first file where it is wrong. Only file footers are read.
     """
+    spark = df.sparkSession
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        stored = list(pool.map(lambda file: spark.read.parquet(file).schema, df.inputFiles())) or [df.schema]
     expected = dict(schemas.RAW_TRIP_FIELDS)
-    found = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    files = [{f.name: f.dataType.simpleString() for f in schema.fields} for schema in stored]
     rows = []
-    for name in list(expected) + [n for n in found if n not in expected]:
-        e, f = expected.get(name), found.get(name)
+    for name in dict.fromkeys([*expected, *(n for file in files for n in file)]):
+        e = expected.get(name)
+        f = next((file.get(name) for file in files if file.get(name) != e), e)
         status = "missing" if f is None else "unexpected" if e is None else "ok" if e == f else "type_differs"
         rows.append((name, e, f, status))
-    return literal_rows(df.sparkSession, rows, [("column_name", "string"), ("expected_type", "string"),
-                                                ("found_type", "string"), ("status", "string")])
+    return literal_rows(spark, rows, [("column_name", "string"), ("expected_type", "string"),
+                                      ("found_type", "string"), ("status", "string")])

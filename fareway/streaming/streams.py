@@ -9,6 +9,8 @@ still change its pickup day's cell.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,14 +126,17 @@ def start_daily_snapshot_stream(spark: SparkSession, processed_glob: str, store:
                                 max_files_per_trigger: int = 16) -> StreamingQuery:
     """Merges each micro-batch of prepared text trips into the natural-key snapshot.
 
+    Batches are named after the stream's checkpoint, so several feeds can share a store.
     Rows staging rejects never count; a late trip updates its pickup day's cell.
     """
     source = (spark.readStream.schema(schemas.PREPARED_TEXT_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(processed_glob))
 
+    feed = hashlib.sha256(checkpoint.encode("utf-8")).hexdigest()[:16]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = stage_trips(batch, id_col=None).persist()
-        merge_daily_zone_vendor(store, staged, f"stream-{batch_id}")
+        merge_daily_zone_vendor(store, staged, f"stream-{feed}-{batch_id}")
         staged.unpersist()
 
     return _start(source, handle, checkpoint, available_now, "daily_zone_vendor")
