@@ -114,7 +114,8 @@ def may_be_similar(x: Column, y: Column, similarity: float) -> Column:
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs of nodes (a, b) whose n-gram sets have at least this Jaccard similarity."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
+    # Stored, so that the planner knows how few they are before it moves the sets.
+    wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct(), "wanted")
     known = sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("ngrams").alias("ngrams"))
     known = stored(known, "ngram-sets")
     shared = F.size(F.array_intersect("x", "y"))
@@ -143,11 +144,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
 
     # Each prefix picks its leader by an order of its own, so a text meets several leaders.
     tries = sets.select("node", F.posexplode("prefixes").alias("at", "prefix"))
-    leaders = tries.groupBy("prefix").agg(
-        F.min(F.struct(F.xxhash64("node", "prefix"), "node"))["node"].alias("b"),
-        F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("prefix", "b")
-    led = stored(tries.join(leaders, "prefix").where("node != b").select(
-        F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct(), "candidates")
+    order = F.col("node").bitwiseXOR(F.col("prefix"))
+    leaders = tries.groupBy("prefix").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low != high").select(
+        "prefix", F.col("low").bitwiseXOR(F.col("prefix")).alias("leader"))
+    # Most prefixes belong to one text only; the steps that follow need just the shared ones.
+    tries = stored(tries.join(leaders, "prefix"), "tries")
+    led = stored(tries.where("node != leader").select(
+        F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct(), "candidates")
     links = verified(led, sets, similarity)
 
     # What is left: nodes that share a short prefix with a component that they are not part of.
