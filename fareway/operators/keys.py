@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every executor for a map-side join.
-# Larger inputs are left to the planner (sort-merge join, with adaptive skew splitting).
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension, in rows, that is shipped to every executor for a map-side join: about
+# 40 MB where all three labels of a location are as long as their columns allow. Larger inputs
+# are left to the planner, which goes by their bytes.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def number_rows(df: DataFrame, order_cols: list[str], key: str, offset=0) -> DataFrame:
