@@ -14,14 +14,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of longs, a and b. Alternating large-star and small-star steps
     rewire each node to the smallest neighbour until every component is a star, after a
     number of steps that grows with the logarithm of its size. Each step is written, so a
-    lost executor never repeats earlier ones. Loops and repeated links are harmless.
+    lost executor never repeats earlier ones. Loops and repeated links are harmless. Links
+    that already join most nodes to their smallest one, as the result of an earlier call
+    does, need the fewest steps.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
     state = None
     while True:
         both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         nearest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(nearest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        # Repeats that arise here are only removed with those of the next step, in one shuffle.
+        large = both.where("v > u").join(nearest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").union(
             smallest.select("u", F.col("m").alias("v"))).distinct()

@@ -154,8 +154,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
     links = verified(led, sets, similarity)
 
     # What is left: nodes that share a short prefix with a component that they are not part of.
-    parts = tries.where(F.col("at") < TREES).select("node", "prefix").join(
-        connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    joined = connected_components(links)
+    parts = tries.where(F.col("at") < TREES).select("node", "prefix").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = parts.groupBy("prefix").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("most")).where("low != high")
     parts = stored(parts.join(mixed.select("prefix", "most"), "prefix").distinct(), "parts")
@@ -167,13 +167,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
                        & may_be_similar(F.col("sketch_x"), F.col("sketch"), similarity))
            .select(F.greatest("x", "node").alias("a"), F.least("x", "node").alias("b")).distinct())
     unseen = stored(met.join(led, ["a", "b"], "left_anti"), "candidates")
-    links = links.union(verified(unseen, sets, similarity))
+    more = verified(unseen, sets, similarity)
     discard(sets)
 
+    # The components found so far stand for their links, so only the new links are worked in.
+    joined = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    links = links.union(more)
+
     ends = links.select(F.col("a").alias("node")).union(links.select(F.col("b").alias("node")))
     degrees = ends.groupBy("node").agg(F.count("*").alias("n_links"))
     texts = (members.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
-             .join(degrees, "node", "left").join(connected_components(links), "node", "left")
+             .join(degrees, "node", "left").join(joined, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     texts = stored(texts, "texts")
     classes = texts.groupBy("component").agg(F.min("first").alias("class_id"))
