@@ -232,6 +232,25 @@ def vendor_day_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return queries.vendor_day_share(warehouse_for(spark, source_dir))
 
 
+def zone_flow_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many taxis each location gains or loses, hour by hour through the month."""
+    return queries.zone_flow_balance(warehouse_for(spark, source_dir))
+
+
+def taxi_zone_hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, revenue per trip and mean speed of each pickup location by hour of day."""
+    return queries.taxi_zone_hourly_profile(warehouse_for(spark, source_dir))
+
+
+def trip_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The month's trips with all subtotals, stored with the warehouse on first use."""
+    wh = warehouse_for(spark, source_dir)
+    if "trip_cube" not in wh.paths:
+        fingerprint = source_fingerprint(spark, [processed_path(source_dir)])
+        wh = WarehouseStore.shared(spark).add_table(wh, "trip_cube", queries.trip_cube(wh), fingerprint)
+    return wh.table("trip_cube")
+
+
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected prepared trips counted per rejection reason."""
     return queries.quarantine_summary(warehouse_for(spark, source_dir).table("quarantine_trip"))

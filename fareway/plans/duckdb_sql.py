@@ -465,6 +465,47 @@ SELECT FullDate, VendorName, Trips, Revenue,
 FROM days ORDER BY FullDate, VendorName
 """
 
+# Departures and arrivals of March per location and clock hour, with the running balance.
+ZONE_FLOW_BALANCE_SQL = STAGED_TRIPS_CTE + """,
+ends AS (
+  SELECT PUBorough AS Borough, PUZone AS Zone, PUServiceZone AS ServiceZone,
+         date_trunc('hour', PickupDT) AS HourStart, 1 AS d, 0 AS a FROM stg
+  UNION ALL
+  SELECT DOBorough, DOZone, DOServiceZone, date_trunc('hour', DropoffDT), 0, 1 FROM stg
+)
+SELECT Borough, Zone, ServiceZone, HourStart, CAST(sum(d) AS BIGINT) AS Departures, CAST(sum(a) AS BIGINT) AS Arrivals,
+       CAST(sum(sum(a) - sum(d)) OVER (PARTITION BY Borough, Zone, ServiceZone ORDER BY HourStart) AS BIGINT) AS Balance
+FROM ends WHERE HourStart >= TIMESTAMP '2026-03-01' AND HourStart < TIMESTAMP '2026-04-01'
+GROUP BY 1, 2, 3, 4
+"""
+
+# Trips, revenue and speed of March per pickup location and hour, against the location's mean.
+TAXI_ZONE_HOURLY_PROFILE_SQL = STAGED_TRIPS_CTE + f""",
+trips AS (SELECT *, coalesce(TotalAmount, 0) AS paid FROM stg WHERE {_MARCH}),
+places AS (SELECT PUBorough, PUZone, PUServiceZone, CAST(sum(paid) AS DOUBLE) / count(*) AS mean FROM trips GROUP BY ALL)
+SELECT PUBorough AS Borough, PUZone AS Zone, PUServiceZone AS ServiceZone, CAST(hour(PickupDT) AS INTEGER) AS Hour,
+       count(*) AS Trips, CAST(sum(paid) AS DECIMAL(20,2)) AS Revenue,
+       CAST(sum(paid) AS DOUBLE) / count(*) AS RevenuePerTrip,
+       CASE WHEN any_value(mean) <> 0 THEN 100 * (CAST(sum(paid) AS DOUBLE) / count(*)) / any_value(mean) END AS PctOfZoneMean,
+       CAST(sum(coalesce(TripDistance, 0)) AS DOUBLE) * 60 / CAST(sum(TripDurationMinutes) AS DOUBLE) AS MeanSpeedMph
+FROM trips JOIN places USING (PUBorough, PUZone, PUServiceZone)
+GROUP BY 1, 2, 3, 4
+"""
+
+# Trips, revenue and miles of March for every subset of five attributes; null means all values.
+TRIP_CUBE_SQL = STAGED_TRIPS_CTE + f""",
+trips AS (
+  SELECT CAST(PickupDT AS DATE) AS FullDate, PUBorough AS Borough, VendorName, PaymentTypeDesc, TotalAmount, TripDistance,
+         CASE WHEN hour(PickupDT) < 5 THEN 'LateNight' WHEN hour(PickupDT) < 12 THEN 'Morning'
+              WHEN hour(PickupDT) < 17 THEN 'Afternoon' WHEN hour(PickupDT) < 21 THEN 'Evening' ELSE 'Night' END AS TimeBucket
+  FROM stg WHERE {_MARCH}
+)
+SELECT FullDate, TimeBucket, Borough, VendorName, PaymentTypeDesc, count(*) AS Trips,
+       CAST(coalesce(sum(TotalAmount), 0) AS DECIMAL(20,2)) AS Revenue,
+       CAST(coalesce(sum(TripDistance), 0) AS DECIMAL(20,3)) AS Miles
+FROM trips GROUP BY CUBE (FullDate, TimeBucket, Borough, VendorName, PaymentTypeDesc) HAVING count(*) > 0
+"""
+
 # Rejected prepared trips per reason: unparsable pickup, unparsable dropoff, or not after.
 QUARANTINE_SUMMARY_SQL = f"""
 WITH parsed AS (

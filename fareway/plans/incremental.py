@@ -77,8 +77,9 @@ def incremental_warehouse_load(spark: SparkSession, store: WarehouseStore, wh: W
     if batch_id in wh.batches:
         return wh
     build_id = store.new_build_id()
-    paths = {n: list(p) for n, p in wh.paths.items()}
-    rows = dict(wh.rows)
+    # The cube sums up the trips before this load; it is stored anew when next asked for.
+    paths = {n: list(p) for n, p in wh.paths.items() if n != "trip_cube"}
+    rows = {n: count for n, count in wh.rows.items() if n in paths}
 
     top = wh.table("stg_trip").agg(F.max("StgTripId")).first()[0]
     offset = 0 if top is None else top + 1

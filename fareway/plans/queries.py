@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway import schemas
 from fareway.functions import calendar as cal
 from fareway.functions import text as tx
+from fareway.operators.facts import total
 from fareway.sources.store import Warehouse
 
 
@@ -246,6 +247,79 @@ def vendor_day_share(wh: Warehouse, period=cal.DEFAULT_PERIOD) -> DataFrame:
             .orderBy("FullDate", "VendorName"))
 
 
+def zone_flow_balance(wh: Warehouse, period=cal.DEFAULT_PERIOD) -> DataFrame:
+    """Taxis that leave and reach each location per clock hour, with the running balance.
+
+    A trip departs in the hour of its pickup and arrives in that of its dropoff, each
+    counted if its own date lies in the period. Hours are added up before the running
+    sum, which so sees at most 24 rows per location and day.
+    """
+    lo, hi = cal.period_keys(period)
+    days = wh.lookup("dim_date").select("DateKey", "FullDate")
+
+    def end(role: str, departures: int) -> Column:
+        return F.struct(F.col(f"{role}LocationKey").alias("LocationKey"), F.col(f"{role}DateKey").alias("DateKey"),
+                        (F.col(f"{role}TimeKey") / 60).cast("int").alias("Hour"), F.lit(departures).alias("departures"))
+
+    # No trip ends before it starts, so the pickup date still prunes the fact's folders.
+    trips = wh.table("fact_trip").filter((F.col("PickupDateKey") < hi) & (F.col("DropoffDateKey") >= lo))
+    ends = trips.select(F.inline(F.array(end("Pickup", 1), end("Dropoff", 0)))).filter(
+        (F.col("DateKey") >= lo) & (F.col("DateKey") < hi))
+    hours = ends.groupBy("LocationKey", "DateKey", "Hour").agg(
+        F.sum("departures").alias("Departures"), F.sum(1 - F.col("departures")).alias("Arrivals"))
+    so_far = Window.partitionBy("LocationKey").orderBy("DateKey", "Hour").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    start = F.col("FullDate").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("Hour"))
+    return (hours.withColumn("Balance", F.sum(F.col("Arrivals") - F.col("Departures")).over(so_far))
+            .join(days, "DateKey").join(wh.lookup("dim_location"), "LocationKey")
+            .select(*schemas.LOCATION_NAMES, start.alias("HourStart"), "Departures", "Arrivals", "Balance")
+            .orderBy(*schemas.LOCATION_NAMES, "HourStart"))
+
+
+def taxi_zone_hourly_profile(wh: Warehouse, period=cal.DEFAULT_PERIOD) -> DataFrame:
+    """Trips, revenue and speed per pickup location and hour of day, against the location's mean.
+
+    The speed is all miles over all hours driven, so long trips weigh more.
+    """
+    cells = (trips_in_period(wh, period)
+             .groupBy("PickupLocationKey", (F.col("PickupTimeKey") / 60).cast("int").alias("Hour"))
+             .agg(F.count(F.lit(1)).alias("Trips"), total("TotalAmount", "decimal(20,2)").alias("Revenue"),
+                  total("TripDistance", "double").alias("miles"), total("TripDurationMinutes", "double").alias("minutes")))
+    place = Window.partitionBy("PickupLocationKey")
+    per_trip = F.col("Revenue").cast("double") / F.col("Trips")
+    mean = F.sum("Revenue").over(place).cast("double") / F.sum("Trips").over(place)
+    return (cells.withColumns({"RevenuePerTrip": per_trip, "mean": mean})
+            .join(pickup_location(wh), "PickupLocationKey")
+            .select(*schemas.LOCATION_NAMES, "Hour", "Trips", "Revenue", "RevenuePerTrip",
+                    F.try_divide(100 * F.col("RevenuePerTrip"), "mean").alias("PctOfZoneMean"),
+                    F.try_divide(F.col("miles") * 60, "minutes").alias("MeanSpeedMph"))
+            .orderBy(*schemas.LOCATION_NAMES, "Hour"))
+
+
+CUBE_ATTRIBUTES = ["FullDate", "TimeBucket", "Borough", "VendorName", "PaymentTypeDesc"]
+
+
+def trip_cube(wh: Warehouse, period=cal.DEFAULT_PERIOD) -> DataFrame:
+    """Trips, revenue and miles per day, part of day, pickup borough, vendor and payment type.
+
+    Every subset of the attributes has its rows; a null attribute means all its values.
+    Trips are added up to the finest cells first, so only cells are multiplied by the 32
+    subsets, never trips.
+    """
+    cells = (trips_in_period(wh, period)
+             .join(wh.lookup("dim_date").select(F.col("DateKey").alias("PickupDateKey"), "FullDate"), "PickupDateKey")
+             .join(wh.lookup("dim_time_of_day").select(F.col("TimeKey").alias("PickupTimeKey"), "TimeBucket"), "PickupTimeKey")
+             .join(pickup_location(wh, ["Borough"]), "PickupLocationKey")
+             .join(wh.lookup("dim_vendor").select("VendorKey", "VendorName"), "VendorKey")
+             .join(wh.lookup("dim_payment_type"), "PaymentTypeKey")
+             .groupBy(*CUBE_ATTRIBUTES)
+             .agg(F.count(F.lit(1)).alias("Trips"), total("TotalAmount", "decimal(20,2)").alias("Revenue"),
+                  total("TripDistance", "decimal(20,3)").alias("Miles")))
+    return cells.cube(*CUBE_ATTRIBUTES).agg(
+        F.sum("Trips").alias("Trips"), F.sum("Revenue").cast("decimal(20,2)").alias("Revenue"),
+        F.sum("Miles").cast("decimal(20,3)").alias("Miles"))
+
+
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     """Rejected prepared trips per rejection reason, to watch the feed's quality."""
     return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).orderBy("reason")

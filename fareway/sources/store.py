@@ -153,6 +153,16 @@ class WarehouseStore:
         _LATEST[self._seen(fingerprint)] = found
         return found
 
+    def add_table(self, wh: Warehouse, name: str, df: DataFrame, fingerprint: str = "") -> Warehouse:
+        """Stores ``df``, derived from ``wh``, and publishes a build that holds it too.
+
+        The other tables stay where they are; readers see the build with or without it.
+        """
+        build_id = self.new_build_id()
+        path = self.write(build_id, name, df)
+        rows = wh.rows | {name: self.spark.read.parquet(path).count()}
+        return self.publish(build_id, wh.paths | {name: [path]}, rows, fingerprint, "derived", wh.batches)
+
     def manifests(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/manifests")

@@ -40,6 +40,9 @@ CASES = {
     "borough_flows": (jobs.borough_flows, sql.BOROUGH_FLOWS_SQL),
     "quarantine_summary": (jobs.quarantine_summary, sql.QUARANTINE_SUMMARY_SQL),
     "vendor_day_share": (jobs.vendor_day_share, sql.VENDOR_DAY_SHARE_SQL),
+    "zone_flow_balance": (jobs.zone_flow_balance, sql.ZONE_FLOW_BALANCE_SQL),
+    "taxi_zone_hourly_profile": (jobs.taxi_zone_hourly_profile, sql.TAXI_ZONE_HOURLY_PROFILE_SQL),
+    "trip_cube": (jobs.trip_cube, sql.TRIP_CUBE_SQL),
 }
 
 
