@@ -9,7 +9,8 @@ verified on their full n-gram sets.
 A group of thousands of near copies must not become millions of pairs. So each node is first
 compared with one leader per prefix, and the verified links are joined into components. Then
 only nodes that share a prefix with another component are compared with its members, by
-sketches of their MinHash values first.
+sketches of their MinHash values first. How many texts each text is similar to is counted at
+the end, inside the components, by products of matrices that hold a block of texts each.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ BLANK_RUN = r"[\x20\x09-\x0D]+"
 HASHES = 256
 # A text's n-grams are hashed in blocks of this many, which bounds the memory for long texts.
 BLOCK = 8192
+# Texts of a component, and n-grams of theirs, that are compared with another block at a time.
+BLOCK_TEXTS = 512
+BLOCK_NGRAMS = 1 << 19
 
 
 def prefix_depth(similarity: float, recall: float, trees: int = TREES) -> int:
@@ -126,15 +130,78 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return found
 
 
+def similar_texts(x: pa.StructArray, y: pa.StructArray, similarity: float) -> np.ndarray:
+    """Which texts of two blocks (node, ngrams) have n-gram sets of at least this Jaccard similarity."""
+    sizes, rows, grams = [], [], []
+    for block in (x, y):
+        sets = block.flatten()[1]
+        sizes.append(sets.value_lengths().to_numpy(zero_copy_only=False).astype("i8"))
+        rows.append(np.repeat(np.arange(len(sets)), sizes[-1]))
+        grams.append(sets.flatten().to_numpy(zero_copy_only=False))
+    common = np.intersect1d(*grams)
+    shared = np.zeros((len(x), len(y)))
+    places = [np.searchsorted(common, g) for g in grams]
+    known = [np.append(common, 0)[at] == g for at, g in zip(places, grams)]
+    known = [k & (at < len(common)) for k, at in zip(known, places)]
+    for start in range(0, len(common), BLOCK):
+        sides = []
+        for block, row, at, is_known in zip((x, y), rows, places, known):
+            here = is_known & (at >= start) & (at < start + BLOCK)
+            side = np.zeros((len(block), min(BLOCK, len(common) - start)), "f4")
+            side[row[here], at[here] - start] = 1
+            sides.append(side)
+        shared += sides[0] @ sides[1].T
+    return shared >= similarity * (sizes[0][:, None] + sizes[1] - shared)
+
+
+def count_links(sets: DataFrame, joined: DataFrame, similarity: float) -> DataFrame:
+    """One row per node of a component: node and n_links, the other nodes similar to it.
+
+    ``joined`` has the component of each linked node. Every two texts of a component are
+    compared, but only blocks of texts and their counts become rows.
+    """
+    known = sets.join(joined.select("node"), "node", "left_semi").groupBy("node").agg(F.first("ngrams").alias("ngrams"))
+    known = stored(known.join(joined, "node"), "ngram-sets")
+    # Few components need more than one block, so this table stays small.
+    large = stored(known.groupBy("component").agg(F.least(F.count("*"), F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum(F.size("ngrams")) / BLOCK_NGRAMS))).alias("n_blocks")).where("n_blocks > 1"), "large")
+    blocks = (known.join(large, "component", "left").withColumn("n_blocks", F.coalesce("n_blocks", F.lit(1)))
+              .groupBy("component", "n_blocks", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"))
+              .agg(F.collect_list(F.struct("node", "ngrams")).alias("texts")))
+    met = (blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+           .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+           .agg(F.collect_list("texts").alias("blocks"))
+           # A block may have no texts.
+           .where((F.col("low") == F.col("high")) | (F.size("blocks") == 2)).select("blocks"))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, counts = [], []
+            for row in batch.column("blocks"):
+                x, y = row.values[0].values, row.values[-1].values
+                similar = similar_texts(x, y, similarity)
+                nodes.append(x.flatten()[0].to_numpy(zero_copy_only=False))
+                if len(row.values) == 1:
+                    counts.append(similar.sum(axis=1) - 1)
+                else:
+                    nodes.append(y.flatten()[0].to_numpy(zero_copy_only=False))
+                    counts += [similar.sum(axis=1), similar.sum(axis=0)]
+            if nodes:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(counts))], ["node", "n"])
+
+    found = stored(met.mapInArrow(counted, "node long, n long").groupBy("node").agg(F.sum("n").alias("n_links")), "link-counts")
+    discard(known)
+    return found
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.999,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, class_id, n_links, n_copies and is_first.
 
     Documents are linked if the Jaccard similarity of their word n-gram sets reaches
     ``similarity``; a class is what links connect, and its id is its smallest doc_id.
-    n_links counts the verified links of the document's text to different texts, of which a
-    large class keeps enough to connect it; n_copies the documents with equal n-grams, itself
-    included. is_first marks the document to keep, whose doc_id is class_id. Texts without
+    n_links counts the different texts of the class that the document's text is linked to;
+    n_copies the documents with equal n-grams, itself included. is_first marks the document to keep, whose doc_id is class_id. Texts without
     words (null, empty) are copies of each other. Repeated rows are copies; other columns are
     ignored; no rows give no rows.
     """
@@ -168,14 +235,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
            .select(F.greatest("x", "node").alias("a"), F.least("x", "node").alias("b")).distinct())
     unseen = stored(met.join(led, ["a", "b"], "left_anti"), "candidates")
     more = verified(unseen, sets, similarity)
-    discard(sets)
 
     # The components found so far stand for their links, so only the new links are worked in.
     joined = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
-    links = links.union(more)
+    degrees = count_links(sets, joined, similarity)
+    discard(sets)
 
-    ends = links.select(F.col("a").alias("node")).union(links.select(F.col("b").alias("node")))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("n_links"))
     texts = (members.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
              .join(degrees, "node", "left").join(joined, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))

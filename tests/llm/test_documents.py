@@ -108,6 +108,17 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert 1 - (1 - 0.8 ** prefix_depth(0.8, 0.999)) ** 24 >= 0.999
 
 
+def test_every_link_of_a_large_family_counts(spark, monkeypatch):
+    monkeypatch.setattr("fareway.llm.near_duplicates.BLOCK_TEXTS", 40)
+    words = prose(5, 400).split()
+    texts = [" ".join([*words[:3 * i], f"changed{i}", *words[3 * i + 1:]]) for i in range(100)]
+    texts += [" ".join(words[:300 + 5 * i]) for i in range(20)]
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in map(str.split, texts)]
+    expected = {a: sum(len(x & y) >= 0.8 * len(x | y) for y in sets) - 1 for a, x in enumerate(sets)}
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.n_links for r in found.collect()} == expected
+
+
 def test_mixture_reaches_its_targets(spark):
     rows = [(i, "text " * 20, "big" if i % 10 else "small", "en" if i % 2 else None, "x", 1) for i in range(4000)]
     docs = spark.createDataFrame(rows, SCHEMA)
