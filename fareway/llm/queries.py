@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareway.llm.centroid_clustering import cluster_vectors
 from fareway.llm.chat import format_conversations
 from fareway.llm.code_search import nearest_vectors
 from fareway.llm.html_text import extract_main_text
@@ -16,6 +18,8 @@ from fareway.llm.near_duplicates import near_duplicates
 from fareway.llm.packing import pack_documents
 from fareway.llm.quality_classifier import in_held_out_fold, score_documents, train_quality_model
 from fareway.llm.quality_rules import judge_documents
+from fareway.llm.repeated_passages import remove_repeated_passages
+from fareway.llm.vector_codes import compress_vectors, with_group_error
 from fareway.llm.warc import read_records, write_archives
 
 
@@ -89,3 +93,29 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document refers to."""
     return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def digest(numbers) -> str:
+    """SHA-256 of integers in decimal, joined by commas."""
+    return hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding among 16, after three rounds of exact k-means."""
+    clusters, centroids = cluster_vectors(read_table(spark, folder, "embeddings"))
+    digests = F.array(*[F.lit(digest(c.tolist())) for c in centroids]).cast("array<string>")
+    return clusters.withColumn("centroid_sha256", digests[F.col("cluster")])
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with the error that it costs."""
+    coded, codebooks = compress_vectors(read_table(spark, folder, "embeddings"))
+    return with_group_error(coded).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", F.col("group_error").alias("label_error"),
+        F.lit(digest(codebooks.ravel().tolist())).alias("codebooks_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one has."""
+    left = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
