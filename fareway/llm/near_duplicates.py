@@ -8,22 +8,19 @@ verified on their full n-gram sets.
 
 A group of thousands of near copies must not become millions of pairs. So each node is first
 compared with one leader per prefix, and the verified links are joined into components. Then
-only nodes that share a prefix with another component are compared with its members, by
-sketches of their MinHash values first. How many texts each text is similar to is counted at
-the end, inside the components, by products of matrices that hold a block of texts each.
+the nodes of every prefix that still has several components are compared in blocks, by products
+of matrices, and each block tells only which components belong together. How many texts each
+text is similar to is counted at the end, inside the components, in the same kind of blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareway.llm.components import connected_components
@@ -32,13 +29,15 @@ from fareway.llm.storage import discard, stored
 TREES = 24
 MAX_DEPTH = 8
 BLANK_RUN = r"[\x20\x09-\x0D]+"
-# MinHash values of a text; a byte of each makes its sketch, the first ones are the tries' prefixes.
-HASHES = 256
+# MinHash values of a text that its prefixes are made of.
+HASHES = TREES * MAX_DEPTH
 # A text's n-grams are hashed in blocks of this many, which bounds the memory for long texts.
 BLOCK = 8192
-# Texts of a component, and n-grams of theirs, that are compared with another block at a time.
-BLOCK_TEXTS = 512
-BLOCK_NGRAMS = 1 << 19
+# Texts, and n-grams of theirs, that travel together to be compared with another block.
+BLOCK_TEXTS = 2048
+BLOCK_NGRAMS = 1 << 21
+# Texts of a block that are compared with others in one product of matrices.
+TILE = 512
 
 
 def prefix_depth(similarity: float, recall: float, trees: int = TREES) -> int:
@@ -48,7 +47,7 @@ def prefix_depth(similarity: float, recall: float, trees: int = TREES) -> int:
 
 
 def ngram_sets(docs: DataFrame, n: int, depth: int, id_col: str, text_col: str) -> DataFrame:
-    """One row per document: doc_id, node, ngrams (hashes of its set), prefixes and sketch.
+    """One row per document: doc_id, node, ngrams (hashes of its set) and prefixes.
 
     Prefixes are hashes that name the tree too: TREES short ones of ``depth`` values, then as
     many long ones, which go on with the values of the next tree. Shorter texts are one n-gram of all their words; texts without words have none.
@@ -73,7 +72,7 @@ def ngram_sets(docs: DataFrame, n: int, depth: int, id_col: str, text_col: str)
             for k in range(n):
                 windows += words[k:k + count] * places[k]
             windows = mixed(windows)
-            nodes, sets, prefixes, sketches = [], [], [], []
+            nodes, sets, prefixes = [], [], []
             for start, end in zip(ends[:-1], ends[1:]):
                 if end - start >= n:
                     grams = np.unique(windows[start:end - n + 1])
@@ -86,10 +85,8 @@ def ngram_sets(docs: DataFrame, n: int, depth: int, id_col: str, text_col: str)
                                     for i in range(0, len(grams), BLOCK)], axis=0)
                     short = mixed((least[:TREES * depth].reshape(TREES, depth) * places[:depth]).sum(axis=1, dtype="u8") + trees)
                     prefixes.append(np.concatenate([short, mixed(short + np.roll(short, -1) * places[0])]).view("i8"))
-                    sketches.append(least.astype("u1").view("i8"))
                 else:
                     prefixes.append(np.zeros(0, "i8"))
-                    sketches.append(np.zeros(0, "i8"))
 
             def lists_of(arrays: list[np.ndarray]) -> pa.ListArray:
                 offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype("i4")
@@ -97,23 +94,13 @@ def ngram_sets(docs: DataFrame, n: int, depth: int, id_col: str, text_col: str)
 
             if nodes:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(nodes, pa.int64()), lists_of(sets), lists_of(prefixes), lists_of(sketches)],
-                    ["doc_id", "node", "ngrams", "prefixes", "sketch"])
+                    [batch.column("doc_id"), pa.array(nodes, pa.int64()), lists_of(sets), lists_of(prefixes)],
+                    ["doc_id", "node", "ngrams", "prefixes"])
 
     words = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), BLANK_RUN), lambda w: w != "")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(hashed, f"doc_id {id_type}, node long, ngrams array<int>, prefixes array<long>, sketch array<long>")
-
-
-def may_be_similar(x: Column, y: Column, similarity: float) -> Column:
-    """Whether two sketches allow this similarity; of pairs right at it, one in 2,000 is missed.
-
-    Bytes of equal MinHash values agree in 8 bits, others in 4 on average.
-    """
-    agreeing = 8 * HASHES - reduce(add, [F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(HASHES // 8)])
-    spread = math.sqrt(HASHES * (1 - similarity) * (16 * similarity + 2))
-    return agreeing >= 4 * HASHES * (1 + similarity) - 3.3 * spread
+    return texts.mapInArrow(hashed, f"doc_id {id_type}, node long, ngrams array<int>, prefixes array<long>")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -131,10 +118,10 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def similar_texts(x: pa.StructArray, y: pa.StructArray, similarity: float) -> np.ndarray:
-    """Which texts of two blocks (node, ngrams) have n-gram sets of at least this Jaccard similarity."""
+    """Which texts of two blocks have n-gram sets of at least this Jaccard similarity."""
     sizes, rows, grams = [], [], []
     for block in (x, y):
-        sets = block.flatten()[1]
+        sets = block.flatten()[-1]
         sizes.append(sets.value_lengths().to_numpy(zero_copy_only=False).astype("i8"))
         rows.append(np.repeat(np.arange(len(sets)), sizes[-1]))
         grams.append(sets.flatten().to_numpy(zero_copy_only=False))
@@ -154,6 +141,69 @@ def similar_texts(x: pa.StructArray, y: pa.StructArray, similarity: float) -> np
     return shared >= similarity * (sizes[0][:, None] + sizes[1] - shared)
 
 
+def met_in_blocks(texts: DataFrame) -> DataFrame:
+    """Rows with one or two blocks of texts, so that every two texts of a group meet in one row.
+
+    ``texts`` has the columns group, node, component and ngrams. A block holds up to about
+    BLOCK_TEXTS texts, and most groups are one block.
+    """
+    # Few groups need more than one block, so this table stays small.
+    large = stored(texts.groupBy("group").agg(F.least(F.count("*"), F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum(F.size("ngrams")) / BLOCK_NGRAMS))).alias("n_blocks")).where("n_blocks > 1"), "large")
+    blocks = (texts.join(large, "group", "left").withColumn("n_blocks", F.coalesce("n_blocks", F.lit(1)))
+              .groupBy("group", "n_blocks", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"))
+              .agg(F.collect_list(F.struct("node", "component", "ngrams")).alias("texts")))
+    return (blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+            .groupBy("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .agg(F.collect_list("texts").alias("blocks"))
+            # A block may have no texts.
+            .where((F.col("low") == F.col("high")) | (F.size("blocks") == 2)).select("blocks"))
+
+
+def similar_in_blocks(row: pa.ListScalar, similarity: float) -> Iterator[tuple[pa.StructArray, pa.StructArray, np.ndarray]]:
+    """Pairs of tiles of a row of ``met_in_blocks`` and which of their texts are similar; each two texts meet once.
+
+    A text meets itself where both tiles are the same array.
+    """
+    x, y = ([block.values.slice(i, TILE) for i in range(0, len(block), TILE)] for block in (row.values[0], row.values[-1]))
+    for i, a in enumerate(x):
+        for b in (x[i:] if len(row.values) == 1 else y):
+            yield a, b, similar_texts(a, b, similarity)
+
+
+def link_components(parts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between components that have similar texts in a common group.
+
+    Each row of blocks gives at most one link less than it has components, however many of
+    their texts are similar.
+    """
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for row in batch.column("blocks"):
+                leader: dict[int, int] = {}
+
+                def root(c: int) -> int:
+                    while c in leader:
+                        c = leader[c]
+                    return c
+
+                for x, y, similar in similar_in_blocks(row, similarity):
+                    i, j = np.nonzero(similar)
+                    pairs = np.stack([x.flatten()[1].to_numpy()[i], y.flatten()[1].to_numpy()[j]], axis=1)
+                    for a, b in np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0).tolist():
+                        a, b = root(a), root(b)
+                        if a != b:
+                            leader[a] = b
+                            links.append((a, b))
+            if links:
+                a, b = zip(*links)
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return stored(met_in_blocks(parts).mapInArrow(linked, "a long, b long"), "links")
+
+
 def count_links(sets: DataFrame, joined: DataFrame, similarity: float) -> DataFrame:
     """One row per node of a component: node and n_links, the other nodes similar to it.
 
@@ -161,35 +211,23 @@ def count_links(sets: DataFrame, joined: DataFrame, similarity: float) -> DataFr
     compared, but only blocks of texts and their counts become rows.
     """
     known = sets.join(joined.select("node"), "node", "left_semi").groupBy("node").agg(F.first("ngrams").alias("ngrams"))
-    known = stored(known.join(joined, "node"), "ngram-sets")
-    # Few components need more than one block, so this table stays small.
-    large = stored(known.groupBy("component").agg(F.least(F.count("*"), F.ceil(F.greatest(
-        F.count("*") / BLOCK_TEXTS, F.sum(F.size("ngrams")) / BLOCK_NGRAMS))).alias("n_blocks")).where("n_blocks > 1"), "large")
-    blocks = (known.join(large, "component", "left").withColumn("n_blocks", F.coalesce("n_blocks", F.lit(1)))
-              .groupBy("component", "n_blocks", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"))
-              .agg(F.collect_list(F.struct("node", "ngrams")).alias("texts")))
-    met = (blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-           .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-           .agg(F.collect_list("texts").alias("blocks"))
-           # A block may have no texts.
-           .where((F.col("low") == F.col("high")) | (F.size("blocks") == 2)).select("blocks"))
+    known = stored(known.join(joined, "node").withColumn("group", F.col("component")), "ngram-sets")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, counts = [], []
             for row in batch.column("blocks"):
-                x, y = row.values[0].values, row.values[-1].values
-                similar = similar_texts(x, y, similarity)
-                nodes.append(x.flatten()[0].to_numpy(zero_copy_only=False))
-                if len(row.values) == 1:
-                    counts.append(similar.sum(axis=1) - 1)
-                else:
-                    nodes.append(y.flatten()[0].to_numpy(zero_copy_only=False))
-                    counts += [similar.sum(axis=1), similar.sum(axis=0)]
+                for x, y, similar in similar_in_blocks(row, similarity):
+                    nodes.append(x.flatten()[0].to_numpy())
+                    if x is y:
+                        counts.append(similar.sum(axis=1) - 1)
+                    else:
+                        nodes.append(y.flatten()[0].to_numpy())
+                        counts += [similar.sum(axis=1), similar.sum(axis=0)]
             if nodes:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(counts))], ["node", "n"])
 
-    found = stored(met.mapInArrow(counted, "node long, n long").groupBy("node").agg(F.sum("n").alias("n_links")), "link-counts")
+    found = stored(met_in_blocks(known).mapInArrow(counted, "node long, n long").groupBy("node").agg(F.sum("n").alias("n_links")), "link-counts")
     discard(known)
     return found
 
@@ -220,21 +258,15 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
         F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct(), "candidates")
     links = verified(led, sets, similarity)
 
-    # What is left: nodes that share a short prefix with a component that they are not part of.
+    # What is left: prefixes whose nodes belong to several components.
     joined = connected_components(links)
     parts = tries.where(F.col("at") < TREES).select("node", "prefix").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = parts.groupBy("prefix").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("most")).where("low != high")
-    parts = stored(parts.join(mixed.select("prefix", "most"), "prefix").distinct(), "parts")
-    sketches = sets.join(parts.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("sketch").alias("sketch"))
-    parts = stored(parts.join(sketches, "node"), "parts")
-    strays = parts.where("component != most").select(
-        "prefix", F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("sketch").alias("sketch_x"))
-    met = (strays.join(parts, (strays["prefix"] == parts["prefix"]) & (F.col("of_x") != F.col("component"))
-                       & may_be_similar(F.col("sketch_x"), F.col("sketch"), similarity))
-           .select(F.greatest("x", "node").alias("a"), F.least("x", "node").alias("b")).distinct())
-    unseen = stored(met.join(led, ["a", "b"], "left_anti"), "candidates")
-    more = verified(unseen, sets, similarity)
+    several = parts.groupBy("prefix").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    parts = stored(parts.join(several.select("prefix"), "prefix").distinct(), "parts")
+    known = sets.join(parts.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("ngrams").alias("ngrams"))
+    known = stored(parts.join(known, "node").withColumnRenamed("prefix", "group"), "ngram-sets")
+    more = link_components(known, similarity)
+    discard(known)
 
     # The components found so far stand for their links, so only the new links are worked in.
     joined = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
