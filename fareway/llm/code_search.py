@@ -69,27 +69,26 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
 
     Distance is the number of differing signs (zero and NaN count as negative); ties go to the
     smaller id. Queries and codes meet in blocks, whose sizes bound a task's memory. Equal
-    vectors are searched once and all of them are found. Rows with a null id, a null or an
-    empty vector, or another dimension than the longest have no code and are left out; of
-    repeated ids one is a neighbour. Other columns are ignored, no rows give no rows.
+    vectors are searched once and all of them are found. Vectors have neighbours of their own
+    dimension only. Rows with a null id, or a null or empty vector, have no code and are left
+    out; of repeated ids one is a neighbour. Other columns are ignored, no rows give no rows.
     """
     known = vectors.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0)).select(
         F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), is_query.alias("is_query"))
-    dimension = known.agg(F.max(F.size("vector"))).first()[0] or 0
     id_type = known.schema["id"].dataType.simpleString()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                bits = np.packbits(np.stack(batch.pop("vector").to_numpy()).astype("f8") > 0, axis=1)
+            for dimension, rows in batch.groupby(batch["vector"].map(len)):
+                bits = np.packbits(np.stack(rows.pop("vector").to_numpy()).astype("f8") > 0, axis=1)
                 bits = np.pad(bits, ((0, 0), (0, bits.shape[1] % 2)))
-                yield batch.assign(code=[row.tobytes() for row in bits])
+                yield rows.assign(dimension=dimension, code=[row.tobytes() for row in bits])
 
-    coded = stored(known.where(F.size("vector") == dimension).mapInPandas(encode, f"id {id_type}, is_query boolean, code binary"), "codes")
+    coded = stored(known.mapInPandas(encode, f"id {id_type}, is_query boolean, dimension int, code binary"), "codes")
     # A query needs k others, so k + 1 ids of a code are enough, however many vectors share it.
-    place = F.row_number().over(Window.partitionBy("code").orderBy("id"))
-    ids = stored(coded.select("code", "id").distinct().withColumn("place", place).where(F.col("place") <= k + 1), "code-ids")
-    codes, queries = ids.where("place = 1").select("code"), coded.where("is_query").select("code").distinct()
+    place = F.row_number().over(Window.partitionBy("dimension", "code").orderBy("id"))
+    ids = stored(coded.select("dimension", "code", "id").distinct().withColumn("place", place).where(F.col("place") <= k + 1), "code-ids")
+    codes, queries = ids.where("place = 1").select("dimension", "code"), coded.where("is_query").select("dimension", "code").distinct()
     n_blocks, n_parts = -(-codes.count() // block_codes) or 1, -(-queries.count() // block_queries) or 1
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
@@ -102,15 +101,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
             q, c = (np.frombuffer(b"".join(f["code"]), "u2").reshape(len(f), -1) for f in (wanted, block))
             for i, rows, distance in nearest_codes(q, c, k + 1):
                 found.append(pd.DataFrame({"query": [wanted["code"].iat[i]] * len(rows), "code": block["code"].to_numpy()[rows], "distance": distance}))
-        return pd.concat(found) if found else pd.DataFrame({"query": [], "code": [], "distance": []}).astype({"distance": "i8"})
-
-    pairs = (dealt(queries, "part", n_parts, "block", n_blocks).groupBy("part", "block")
-             .cogroup(dealt(codes, "block", n_blocks, "part", n_parts).groupBy("part", "block"))
-             .applyInPandas(search, "query binary, code binary, distance long"))
-    nearest = Window.partitionBy("query").orderBy("distance", "id")
-    lists = (pairs.join(ids, "code").withColumn("at", F.row_number().over(nearest)).where(F.col("at") <= k + 1)
-             .groupBy("query").agg(F.array_sort(F.collect_list(F.struct("distance", "id"))).alias("near")))
-    asked = coded.where("is_query").select(F.col("id").alias("query_id"), F.col("code").alias("query")).distinct()
+        found = pd.concat(found) if found else pd.DataFrame({"query": [], "code": [], "distance": []}).astype({"distance": "i8"})
+        return found.assign(dimension=(wanted if len(wanted) else block)["dimension"].iat[0])
+
+    pairs = (dealt(queries, "part", n_parts, "block", n_blocks).groupBy("dimension", "part", "block")
+             .cogroup(dealt(codes, "block", n_blocks, "part", n_parts).groupBy("dimension", "part", "block"))
+             .applyInPandas(search, "query binary, code binary, distance long, dimension int"))
+    nearest = Window.partitionBy("dimension", "query").orderBy("distance", "id")
+    lists = (pairs.join(ids, ["dimension", "code"]).withColumn("at", F.row_number().over(nearest)).where(F.col("at") <= k + 1)
+             .groupBy("dimension", "query").agg(F.array_sort(F.collect_list(F.struct("distance", "id"))).alias("near")))
+    asked = coded.where("is_query").select(F.col("id").alias("query_id"), "dimension", F.col("code").alias("query")).distinct()
     others = F.slice(F.filter("near", lambda n: n["id"] != F.col("query_id")), 1, k)
-    return asked.join(lists, "query").select("query_id", F.posexplode(others).alias("rank", "n")).select(
+    return asked.join(lists, ["dimension", "query"]).select("query_id", F.posexplode(others).alias("rank", "n")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), F.col("n.id").alias("neighbour_id"), F.col("n.distance").alias("distance"))

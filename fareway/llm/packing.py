@@ -48,7 +48,7 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int, id_col: str = "
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.array([*encoding.encode(text, allowed_special="all"), END_OF_DOCUMENT], dtype="<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity)

@@ -146,13 +146,14 @@ def judge_documents(docs: DataFrame, text_col: str = "text", rules: tuple[Rule,
     ``threshold``. Null and empty texts have no words, repeated rows are judged alike, all
     columns of ``docs`` but one named verdict pass unchanged, and no rows give no rows.
     """
-    measured = text_measures(docs.drop("verdict"), text_col)
-    measured = stored(measured if keep_text else measured.drop(text_col), "measures")
+    passed = [F.col(c) for c in docs.columns if c != "verdict" and (keep_text or c != text_col)]
+    measured = text_measures(docs.select(F.struct(*passed).alias("doc"), F.col(text_col).alias("text"))).drop("text")
+    measured = stored(measured, "measures")
     m, names = F.col("measures"), [f"vote_{rule.name}" for rule in rules]
     votes = [rule.vote(m).alias(name) for rule, name in zip(rules, names)]
     rates = estimate_rates(measured.select(*votes), names, good_share)
     failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
     quality = _posterior([rule.vote(m) for rule in rules], good_share, rates)
-    return measured.withColumn("verdict", F.struct(
+    return measured.select("doc.*", F.struct(
         "measures.*", *votes, failed.alias("base_failed"), quality.alias("quality"),
-        (~failed & (quality >= threshold)).alias("kept"))).drop("measures")
+        (~failed & (quality >= threshold)).alias("kept")).alias("verdict"))

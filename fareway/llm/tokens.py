@@ -12,10 +12,14 @@ import tiktoken
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# The vocabulary's one special token, which follows the ranks. Where a text spells it, it is one token.
+END_OF_TEXT = "<|endoftext|>"
+
+
 @lru_cache(maxsize=4)
 def load_encoding(rank_file: str) -> tiktoken.Encoding:
     """The encoder of a ``.tiktoken`` rank file, loaded once per Python process."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(os.path.basename(rank_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens={END_OF_TEXT: len(ranks)})

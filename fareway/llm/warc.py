@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 from fareway.llm.storage import new_folder, stored
 
 MIN_REVISIT_BYTES = 100
+# Bytes of archives that a task reads on average.
+TASK_BYTES = 1 << 25
 # Records up to this far apart share a read, up to so many bytes in all.
 GAP_BYTES, READ_BYTES = 1 << 16, 1 << 23
-INDEX = ("page_id {id}, url string, payload_digest string, payload_bytes long, record_type string, refers_to {id}, "
+# Ids travel as text, as pandas would turn a column of longs with nulls into floating point.
+INDEX = ("page_id string, url string, payload_digest string, payload_bytes long, record_type string, refers_to string, "
          "file string, offset long, length long")
 
 
-def record_bytes(page_id: object, url: str, payload: bytes, digest: str, refers_to: object) -> bytes:
+def record_bytes(page_id: str | None, url: str, payload: bytes, digest: str, refers_to: str | None) -> bytes:
     """One compressed WARC/1.1 record; a revisit carries headers only."""
     revisit = refers_to is not None
     body = b"" if revisit else payload
@@ -55,7 +58,7 @@ def write_archives(pages: DataFrame) -> DataFrame:
 
     The payload is the html in UTF-8, null being empty. Of equal payloads of at least
     MIN_REVISIT_BYTES, the one with the smallest page_id is a response and the others are
-    revisits of it; repeated rows of that page are responses too.
+    revisits of it; repeated rows of that page are responses too. No rows give an empty index.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
@@ -63,6 +66,7 @@ def write_archives(pages: DataFrame) -> DataFrame:
         F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "payloads")
     typed = rows.join(firsts, "digest", "left").withColumn(
         "refers_to", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))).drop("first")
+    typed = typed.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
     folder = new_folder(pages.sparkSession, "warc")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,8 +75,7 @@ def write_archives(pages: DataFrame) -> DataFrame:
         for batch in batches:
             index = []
             for page_id, url, payload, digest, refers_to in zip(
-                    *(batch[c].astype(object) for c in ("page_id", "url", "payload", "digest", "refers_to"))):
-                refers_to = None if pd.isna(refers_to) else int(refers_to) if isinstance(refers_to, float) else refers_to
+                    *(batch[c] for c in ("page_id", "url", "payload", "digest", "refers_to"))):
                 if out is None:
                     store.create_dir(root, recursive=True)
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
@@ -81,12 +84,13 @@ def write_archives(pages: DataFrame) -> DataFrame:
                 index.append((page_id, url, digest, len(payload), "response" if refers_to is None else "revisit", refers_to,
                               f"{folder}/{name}", offset, len(record)))
                 offset += len(record)
-            yield pd.DataFrame(index, columns=[c.split()[0] for c in INDEX.split(", ")]).astype({"refers_to": object})
+            yield pd.DataFrame(index, columns=[c.split()[0] for c in INDEX.split(", ")])
         if out:
             out.close()
 
-    columns = INDEX.format(id=pages.schema["page_id"].dataType.simpleString())
-    return stored(typed.mapInPandas(write, columns), "warc-index")
+    id_type = pages.schema["page_id"].dataType
+    index = typed.mapInPandas(write, INDEX).withColumns({c: F.col(c).cast(id_type) for c in ("page_id", "refers_to")})
+    return stored(index, "warc-index")
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -119,7 +123,10 @@ def read_records(index: DataFrame) -> DataFrame:
                 read.insert(0, "page_id", part["page_id"].to_numpy())
                 yield read
 
-    id_type = index.schema["page_id"].dataType.simpleString()
-    places = index.select("page_id", "file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
-    return places.mapInPandas(fetch, f"page_id {id_type}, record_type string, payload_bytes long, payload_digest string, "
-                                     "url string, refers_to string, payload binary").withColumn("refers_to", F.col("refers_to").cast(id_type))
+    # The index is small, whatever it points to, so its own size must not set the number of tasks.
+    n_tasks = (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    places = (index.select(F.col("page_id").cast("string").alias("page_id"), "file", "offset", "length")
+              .repartitionByRange(n_tasks, "file", "offset").sortWithinPartitions("file", "offset"))
+    records = places.mapInPandas(fetch, "page_id string, record_type string, payload_bytes long, payload_digest string, "
+                                        "url string, refers_to string, payload binary")
+    return records.withColumns({c: F.col(c).cast(index.schema["page_id"].dataType) for c in ("page_id", "refers_to")})

@@ -21,6 +21,7 @@ from fareway.llm.near_duplicates import near_duplicates, prefix_depth
 from fareway.llm.packing import best_fit_rounds, pack_documents
 from fareway.llm.quality_classifier import score_documents, train_quality_model
 from fareway.llm.quality_rules import judge_documents
+from fareway.llm.storage import stored
 
 SCHEMA = "doc_id long, text string, source string, lang string, verdict string, node int"
 
@@ -55,7 +56,6 @@ def docs(spark):
 def test_packing_is_gapless_tight_and_exact(spark, docs):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     packed = pack_documents(docs, f"{folder}/byte_bpe_50k.tiktoken", capacity=256).toPandas()
     for row in docs.dropDuplicates(["doc_id"]).collect():
         ids = np.array([*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -110,6 +110,7 @@ def test_near_duplicates_equal_all_pairs(docs):
 
 def test_every_link_of_a_large_family_counts(spark, monkeypatch):
     monkeypatch.setattr("fareway.llm.near_duplicates.BLOCK_TEXTS", 40)
+    monkeypatch.setattr("fareway.llm.near_duplicates.TILE", 16)
     words = prose(5, 400).split()
     texts = [" ".join([*words[:3 * i], f"changed{i}", *words[3 * i + 1:]]) for i in range(100)]
     texts += [" ".join(words[:300 + 5 * i]) for i in range(20)]
@@ -119,6 +120,40 @@ def test_every_link_of_a_large_family_counts(spark, monkeypatch):
     assert {r.doc_id: r.n_links for r in found.collect()} == expected
 
 
+def test_a_family_just_below_the_similarity_makes_few_rows(spark, monkeypatch):
+    rows_of: dict[str, int] = {}
+
+    def counted(df, label):
+        table = stored(df, label)
+        rows_of[label] = max(rows_of.get(label, 0), table.count())
+        return table
+
+    monkeypatch.setattr("fareway.llm.near_duplicates.stored", counted)
+    words = prose(6, 400).split()
+    texts = []
+    for i in range(400):  # any two share 0.77 to 0.79 of their n-grams
+        changed = {(i * 7 + 67 * k) % 396: f"new{i}x{k}" for k in range(5)}
+        texts.append(" ".join(changed.get(at, w) for at, w in enumerate(words)))
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in map(str.split, texts)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    similar = {(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if a < b and len(x & y) >= 0.8 * len(x | y)}
+    assert {r.doc_id: r.n_links for r in found} == {a: sum(a in pair for pair in similar) for a in range(400)}
+    # A row per text and tree at most, not per pair of texts.
+    assert max(rows_of.values()) <= 400 * 48
+
+
+def test_pairs_right_at_the_similarity_are_found(spark):
+    texts, pairs = [], 0
+    for i in range(300):  # pairs that share 0.80 to 0.85 of their n-grams
+        words = prose(1000 + i, 120).split()
+        changed = [*words[:50], "another", *words[51:70 + i % 2 * 40], *(["one"] if i % 2 else []), *words[71 + i % 2 * 40:]]
+        x, y = ({tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in (words, changed))
+        pairs += 0.8 <= len(x & y) / len(x | y) < 0.9
+        texts += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert pairs == 300 and found.where("n_links = 1").count() >= 0.99 * 600
+
+
 def test_mixture_reaches_its_targets(spark):
     rows = [(i, "text " * 20, "big" if i % 10 else "small", "en" if i % 2 else None, "x", 1) for i in range(4000)]
     docs = spark.createDataFrame(rows, SCHEMA)

@@ -30,6 +30,9 @@ def test_archives_round_trip(spark):
         assert i == 0 or bytes(row.payload) == payload
     assert read_records(index.where("page_id = 3")).first().payload_bytes == 300_000
     assert read_records(write_archives(pages.limit(0))).count() == 0
+    large = spark.createDataFrame([(2**53 + i, "u", "same page " * 20) for i in (1, 3)] + [(None, "u", "x")], "page_id long, url string, html string")
+    read = {r.page_id: r.refers_to for r in read_records(write_archives(large)).collect()}
+    assert read == {2**53 + 1: None, 2**53 + 3: 2**53 + 1, None: None}
 
 
 def test_main_text_of_marked_and_unmarked_pages(spark):
@@ -56,7 +59,7 @@ def test_code_search_equals_all_distances(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 40))
     vectors[100:140] = vectors[7]
-    rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)] + [(900, None, "x"), (901, [], "x"), (902, [1.0], "x"), (None, vectors[0].tolist(), "x")]
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)] + [(900, None, "x"), (901, [], "x"), (902, [1.0], "x"), (903, [-1.0], "x"), (920, [1.0] * 50, "x"), (None, vectors[0].tolist(), "x")]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, code string")
     found = nearest_vectors(table, F.col("vec_id") % 20 == 0, k=5, block_codes=100, block_queries=5).toPandas()
     for query in range(0, 300, 20):
@@ -64,4 +67,7 @@ def test_code_search_equals_all_distances(spark):
         expected = sorted((d, i) for i, d in enumerate(distance) if i != query)[:5]
         own = found[found["query_id"] == query].sort_values("rank")
         assert list(zip(own["distance"], own["neighbour_id"])) == expected
+    assert found[found["query_id"] > 300].empty
+    short = nearest_vectors(table, F.col("vec_id") == 902, k=5).collect()
+    assert [(r.neighbour_id, r.distance) for r in short] == [(903, 1)]
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
