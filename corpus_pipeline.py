@@ -18,15 +18,20 @@ from fareway.llm.queries import document_tokens, rank_file, read_table
 from fareway.llm.storage import stored
 
 
+def whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """Each row of ``docs`` as a struct ``doc`` beside ``columns``, so that no column of its own can clash with results."""
+    return docs.select(F.struct("*").alias("doc"), *columns)
+
+
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the weakly supervised quality rules keep."""
-    return judge_documents(docs).where("verdict.kept").select(*docs.columns)
+    return judge_documents(whole_rows(docs, "text"), keep_text=False).where("verdict.kept").select("doc.*")
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier predicts to be good."""
     model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return score_documents(docs, model).where("predicted = 1").select(*docs.columns)
+    return score_documents(whole_rows(docs, "text"), model).where("predicted = 1").select("doc.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +43,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that no source, language or topic dominates."""
-    return mix_documents(docs, text_topic(F.col("text")), document_tokens()).where("mix.drawn").select(*docs.columns)
+    rows = whole_rows(docs, "doc_id", "source", "lang", "text")
+    return mix_documents(rows, text_topic(F.col("text")), document_tokens()).where("mix.drawn").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
