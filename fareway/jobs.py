@@ -9,6 +9,7 @@ matches the current files (see ``sources.store``).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from fareway import schemas
 from fareway.functions import calendar as cal
 from fareway.operators import audit, dimensions, facts, prepare, quality, sampling
-from fareway.plans import queries, reports, views
+from fareway.plans import forecast, queries, reports, views
 from fareway.plans import warehouse as wh_plan
 from fareway.session import shared_root
 from fareway.sources import export, tables
@@ -415,6 +416,15 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.load_audit(_trips(spark, source_dir), processed)
 
 
+# First day that taxis are planned for.
+FORECAST_DAY = dt.date(2026, 3, 25)
+
+
+def forecast_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected pickups per zone and hour of the coming week, beside the actual ones."""
+    return forecast.forecast_zone_demand(_trips(spark, source_dir), _zones(spark, source_dir), FORECAST_DAY)
+
+
 # Streams over the folder's files.
 
 def _stream_root(spark: SparkSession, kind: str, files: str) -> str:
