@@ -46,17 +46,30 @@ def warehouse_for(spark: SparkSession, source_dir: str, rebuild: bool = False) -
     """The published warehouse built from the folder's prepared trips.
 
     Reuses the newest build whose input fingerprint matches the current files, so a
-    series of questions over unchanged data pays for one build only.
+    series of questions over unchanged data pays for one build only. Files whose build breaks
+    a key constraint are refused; questions are then answered from the folder's last valid
+    build, if there is one.
     """
     store = WarehouseStore.shared(spark)
     path = processed_path(source_dir)
     fingerprint = source_fingerprint(spark, [path])
-    if not rebuild:
-        found = store.latest(fingerprint)
-        if found is not None:
-            return found
-    processed = tables.read_processed(spark, path)
-    return wh_plan.build_warehouse(spark, processed, store, fingerprint=fingerprint)
+    found = None if rebuild else store.latest(fingerprint)
+    if found is not None:
+        return found
+    if rebuild or not store.has_refused(fingerprint):
+        built = _guarded_build(spark, path, store, fingerprint)
+        if built.published:
+            return built
+    last = None if rebuild else store.latest(source=path)
+    if last is None:
+        raise RuntimeError(f"the warehouse of {path} breaks key constraints and is not published")
+    LOG.warning("%s breaks key constraints; build %s answers instead", path, last.build_id)
+    return last
+
+
+def _guarded_build(spark: SparkSession, path: str, store: WarehouseStore, fingerprint: str) -> Warehouse:
+    return wh_plan.build_warehouse(spark, tables.read_processed(spark, path), store, fingerprint=fingerprint,
+                                   require_valid=True, source=path)
 
 
 # Warehouse build and its tables.
@@ -247,8 +260,7 @@ def trip_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """The month's trips with all subtotals, stored with the warehouse on first use."""
     wh = warehouse_for(spark, source_dir)
     if "trip_cube" not in wh.paths:
-        fingerprint = source_fingerprint(spark, [processed_path(source_dir)])
-        wh = WarehouseStore.shared(spark).add_table(wh, "trip_cube", queries.trip_cube(wh), fingerprint)
+        wh = WarehouseStore.shared(spark).attach(wh, "trip_cube", queries.trip_cube(wh))
     return wh.table("trip_cube")
 
 
@@ -471,8 +483,7 @@ def guarded_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     One row per constraint: constraint_name, violations and whether the build was published.
     """
     path = processed_path(source_dir)
-    wh = wh_plan.build_warehouse(spark, tables.read_processed(spark, path), WarehouseStore.shared(spark),
-                                 fingerprint=source_fingerprint(spark, [path]), require_valid=True)
+    wh = _guarded_build(spark, path, WarehouseStore.shared(spark), source_fingerprint(spark, [path]))
     checks = {name: wh.table(name) for name in ("check_foreign_keys", "check_unique_keys")}
     return wh_plan.constraint_violations(checks).withColumn("published", F.lit(wh.published))
 

@@ -24,63 +24,60 @@ from pyspark.sql import functions as F
 from fareway import schemas
 from fareway.operators import dimensions, facts, quality
 from fareway.operators.staging import SOURCE_ROW_ID, quarantine_invalid_trips, stage_trips
-from fareway.sources.store import Warehouse, WarehouseStore
+from fareway.sources.store import Warehouse, WarehouseStore, open_parts
 
-CHECK_TABLES = ["check_foreign_keys", "check_unique_keys", "check_column_limits"]
+# How the two facts are stored: a folder per pickup day, sorted for row-group skipping.
+FACT_LAYOUT = {"day_column": "PickupDateKey", "sort_by": ["PickupDateKey", "PickupLocationKey", "FactTripKey"], "spread": False}
+DAILY_LAYOUT = {"day_column": "DateKey", "sort_by": ["DateKey", "PickupLocationKey", "VendorKey"]}
 
 
-def _store(spark: SparkSession, store: WarehouseStore, build_id: str, name: str, df,
-           paths: dict, rows: dict, partition_by=None, sort_by=None) -> DataFrame:
-    """Writes one table of the build and records its row count.
+def _store(store: WarehouseStore, build_id: str, name: str, df, paths: dict, rows: dict, **layout) -> DataFrame:
+    """Writes one table of the build and records its folders and row count.
 
     ``df`` may also be a function that builds the DataFrame, so that planning happens
-    on the writing thread too. The count reads only the Parquet footers.
+    on the writing thread too.
     """
-    if callable(df):
-        df = df()
-    paths[name] = store.write(build_id, name, df, partition_by=partition_by, sort_by=sort_by)
-    stored = spark.read.parquet(paths[name])
-    rows[name] = stored.count()
-    return stored
+    paths[name], rows[name] = store.write(build_id, name, df() if callable(df) else df, **layout)
+    return open_parts(store.spark, paths[name], name)
 
 
-def _store_all(spark: SparkSession, store: WarehouseStore, build_id: str, frames: dict,
-               paths: dict, rows: dict) -> dict[str, DataFrame]:
+def _store_all(store: WarehouseStore, build_id: str, frames: dict, paths: dict, rows: dict,
+               layouts: dict[str, dict] | None = None) -> dict[str, DataFrame]:
     """Writes independent tables concurrently, so their small jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(frames)))) as pool:
-        futures = {name: pool.submit(_store, spark, store, build_id, name, df, paths, rows)
+        futures = {name: pool.submit(_store, store, build_id, name, df, paths, rows, **(layouts or {}).get(name, {}))
                    for name, df in frames.items()}
         return {name: f.result() for name, f in futures.items()}
 
 
 def build_warehouse(spark: SparkSession, processed: DataFrame, store: WarehouseStore,
                     fingerprint: str = "", run_checks: bool = True, extra=None,
-                    require_valid: bool = False) -> Warehouse:
+                    require_valid: bool = False, source: str = "") -> Warehouse:
     """Builds, stores and publishes every warehouse table from prepared text trips.
 
     Each run writes a new build and replaces the published one as a whole; nothing is
     appended to an earlier build. ``extra``, if given, maps the unpublished build to
     more tables (query and report results) that are stored and published with it. With
-    ``require_valid``, a build with orphans or duplicate keys is returned unpublished.
+    ``require_valid``, a build with orphans or duplicate keys is returned unpublished, and the
+    store remembers that this state of its ``source`` was refused.
     """
     build_id = store.new_build_id()
-    paths: dict[str, str] = {}
+    paths: dict[str, list[str]] = {}
     rows: dict[str, int] = {}
     if SOURCE_ROW_ID not in processed.columns:
         processed = processed.withColumn(SOURCE_ROW_ID, F.monotonically_increasing_id())
 
-    first = _store_all(spark, store, build_id, {"stg_trip": stage_trips(processed),
-                                                "quarantine_trip": quarantine_invalid_trips(processed)},
-                       paths, rows)
+    # Staged trips are dealt out by day once; the fact made from them then needs no shuffle.
+    first = _store_all(store, build_id, {"stg_trip": stage_trips(processed),
+                                         "quarantine_trip": quarantine_invalid_trips(processed)},
+                       paths, rows, {"stg_trip": {"day_column": "PickupDateKey"}})
     stg = first["stg_trip"]
 
-    dims = _store_all(spark, store, build_id,
+    dims = _store_all(store, build_id,
                       {name: df.coalesce(1) for name, df in dimensions.build_dimensions(stg).items()}, paths, rows)
 
-    fact = _store(spark, store, build_id, "fact_trip", facts.fact_trip(stg, dims, rows), paths, rows,
-                  partition_by=["PickupDateKey"], sort_by=["PickupDateKey", "PickupLocationKey", "FactTripKey"])
-    daily = _store(spark, store, build_id, "fact_daily_zone_vendor", facts.fact_daily_zone_vendor(fact), paths,
-                   rows, partition_by=["DateKey"], sort_by=["DateKey", "PickupLocationKey", "VendorKey"])
+    fact = _store(store, build_id, "fact_trip", facts.fact_trip(stg, dims, rows), paths, rows, **FACT_LAYOUT)
+    daily = _store(store, build_id, "fact_daily_zone_vendor", facts.fact_daily_zone_vendor(fact), paths, rows, **DAILY_LAYOUT)
 
     if run_checks:
         stored = {"stg_trip": stg, **dims, "fact_trip": fact, "fact_daily_zone_vendor": daily}
@@ -90,15 +87,16 @@ def build_warehouse(spark: SparkSession, processed: DataFrame, store: WarehouseS
             "check_unique_keys": lambda: quality.check_unique_keys(tables).coalesce(1),
             "check_column_limits": lambda: quality.check_column_limits(tables).coalesce(1),
         }
-        results = _store_all(spark, store, build_id, checks, paths, rows)
+        results = _store_all(store, build_id, checks, paths, rows)
         if require_valid and not constraint_violations(results).where("violations > 0").isEmpty():
+            store.refuse(build_id, fingerprint, source)
             return Warehouse(spark, build_id, paths, rows, published=False)
 
     if extra is not None:
         more = extra(Warehouse(spark, build_id, paths, rows))
-        _store_all(spark, store, build_id, {n: df.coalesce(1) for n, df in more.items()}, paths, rows)
+        _store_all(store, build_id, {n: df.coalesce(1) for n, df in more.items()}, paths, rows)
 
-    return store.publish(build_id, paths, rows, fingerprint=fingerprint, kind="full")
+    return store.publish(build_id, paths, rows, fingerprint=fingerprint, source=source)
 
 
 def constraint_violations(checks: dict[str, DataFrame]) -> DataFrame:
