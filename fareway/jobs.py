@@ -68,8 +68,9 @@ def warehouse_for(spark: SparkSession, source_dir: str, rebuild: bool = False) -
 
 
 def _guarded_build(spark: SparkSession, path: str, store: WarehouseStore, fingerprint: str) -> Warehouse:
-    return wh_plan.build_warehouse(spark, tables.read_processed(spark, path), store, fingerprint=fingerprint,
-                                   require_valid=True, source=path)
+    # Staging is written once before anything reads it, so generated row ids do.
+    processed = tables.read_processed(spark, path, with_ids=False)
+    return wh_plan.build_warehouse(spark, processed, store, fingerprint=fingerprint, require_valid=True, source=path)
 
 
 # Warehouse build and its tables.
@@ -387,12 +388,11 @@ def prepare_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     Also writes them as a CSV export in a new folder and logs its path and the rows read,
     sampled, dropped and kept.
     """
-    trips = _trips(spark, source_dir)
-    prepared = prepare.prepared_trips(trips, _zones(spark, source_dir))
-    path = export.write_prepared_csv(prepared, _exports(spark))
-    counts = audit.preparation_counts(trips).collect()
-    LOG.info("prepared trips in %s: %s", path, ", ".join(f"{r.stage} {r.rows}" for r in counts))
-    return prepared
+    trips, zones = _trips(spark, source_dir), _zones(spark, source_dir)
+    watched, counts = audit.observed_preparation(trips)
+    path = export.write_prepared_csv(prepare.prepared_trips(watched, zones), _exports(spark))
+    LOG.info("prepared trips in %s: %s", path, ", ".join(f"{stage} {n}" for stage, n in counts.get.items()))
+    return prepare.prepared_trips(trips, zones)
 
 
 def _exports(spark: SparkSession) -> str:
@@ -440,11 +440,8 @@ def forecast_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streams over the folder's files.
 
 def _stream_root(spark: SparkSession, kind: str, files: str) -> str:
-    """A folder per stream kind and state of the source files, below the shared folder.
-
-    A file that was replaced in place starts the stream anew, as its old rows are stale.
-    """
-    tag = hashlib.sha256(f"{LOGIC_VERSION}|{files}|{source_fingerprint(spark, [files])}".encode("utf-8")).hexdigest()[:16]
+    """The lasting folder of a kind of stream over these files, below the shared folder."""
+    tag = hashlib.sha256(f"{LOGIC_VERSION}|{files}".encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/fareway/streams/{kind}-{tag}"
 
 
@@ -452,19 +449,16 @@ def stream_prepare_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prepares the folder's trip files as a stream, then returns the stored table."""
     glob = f"{source_dir.rstrip('/')}/trip_records*.parquet"
     root = _stream_root(spark, "prepare", glob)
-    q = streams.start_prepare_stream(spark, glob, _zones(spark, source_dir), f"{root}/prepared",
-                                     f"{root}/rejected_files", f"{root}/_checkpoint")
-    q.awaitTermination()
-    return streams.read_batch_table(spark, f"{root}/prepared").select(*schemas.PREPARED_COLUMNS)
+    streams.start_prepare_stream(spark, glob, _zones(spark, source_dir), root).awaitTermination()
+    return streams.read_stream_table(spark, root, "prepared").select(*schemas.PREPARED_COLUMNS)
 
 
 def stream_stage_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stages the folder's prepared text files as a stream; returns the staged rows."""
     glob = f"{source_dir.rstrip('/')}/processed_trips*.parquet"
     root = _stream_root(spark, "stage", glob)
-    q = streams.start_stage_stream(spark, glob, root, f"{root}/_checkpoint")
-    q.awaitTermination()
-    return streams.read_batch_table(spark, f"{root}/stg_trip").select(*schemas.STAGE_COLUMNS)
+    streams.start_stage_stream(spark, glob, root).awaitTermination()
+    return streams.read_stream_table(spark, root, "stg_trip").select(*schemas.STAGE_COLUMNS)
 
 
 def stream_daily_zone_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -472,8 +466,7 @@ def stream_daily_zone_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
     glob = f"{source_dir.rstrip('/')}/processed_trips*.parquet"
     root = _stream_root(spark, "daily", glob)
     store = natural_snapshot_store(spark, f"{root}/snapshot_store")
-    q = streams.start_daily_snapshot_stream(spark, glob, store, f"{root}/_checkpoint")
-    q.awaitTermination()
+    streams.start_daily_snapshot_stream(spark, glob, store, root).awaitTermination()
     return store.snapshot()
 
 

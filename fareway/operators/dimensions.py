@@ -3,7 +3,7 @@
 Each dimension is a distinct or aggregate over a few staging columns (partial
 aggregation happens before the shuffle, so hot labels cost no more than rare ones),
 then numbered by its natural key. Their size is bounded by the distinct labels, not by
-the trips.
+the trips. A full build collects the members of all dimensions in one pass.
 """
 
 from __future__ import annotations
@@ -122,7 +122,11 @@ def dim_location(stg: DataFrame) -> DataFrame:
     1 if a trip using the location in either role paid an airport fee, or the names say
     airport; ``IsCBD`` is 1 if such a trip paid the congestion-zone fee.
     """
-    rows = finish_locations(location_members(stg))
+    return keyed_locations(finish_locations(location_members(stg)))
+
+
+def keyed_locations(rows: DataFrame) -> DataFrame:
+    """Finished locations with surrogate keys in the order of their names."""
     keyed = number_rows(rows, schemas.LOCATION_NAMES, "LocationKey")
     return keyed.select("LocationKey", "LocationID", *schemas.LOCATION_NAMES, "IsAirport", "IsCBD")
 
@@ -154,16 +158,44 @@ def dim_trip_characteristics(stg: DataFrame) -> DataFrame:
         "TripCharacteristicsKey", *schemas.TRIP_FLAGS)
 
 
+def dimension_members(stg: DataFrame) -> DataFrame:
+    """Every distinct label, flag combination and location of the staged trips, in one pass.
+
+    One row per kind and labels, with the fee evidence of locations and, on the vendors, the
+    first and last day of their trips.
+    """
+    def member(kind: str, labels: list[str], airport=None, cbd=None, first=None, last=None) -> F.Column:
+        return F.struct(F.lit(kind).alias("kind"), F.array(*[F.col(c).cast("string") for c in labels]).alias("labels"),
+                        F.lit(airport).cast("int").alias("fee_airport"), F.lit(cbd).cast("int").alias("fee_cbd"),
+                        F.lit(first).cast("date").alias("first"), F.lit(last).cast("date").alias("last"))
+
+    fees = F.col("AirportFee") > 0, F.col("CbdCongestionFee") > 0
+    uses = stg.select(F.inline(F.array(
+        member("vendor", ["VendorName"], first=F.to_date("PickupDT"), last=F.to_date("DropoffDT")),
+        member("rate", ["RateCodeDesc"]), member("payment", ["PaymentTypeDesc"]), member("flags", schemas.TRIP_FLAGS),
+        member("location", schemas.PU_NAMES, *fees), member("location", schemas.DO_NAMES, *fees))))
+    return uses.groupBy("kind", "labels").agg(
+        F.max("fee_airport").alias("fee_airport"), F.max("fee_cbd").alias("fee_cbd"),
+        F.min("first").alias("PickupDT"), F.max("last").alias("DropoffDT"))
+
+
 def build_dimensions(stg: DataFrame) -> dict[str, DataFrame]:
-    """All eight dimensions of the star schema, keyed by table name."""
+    """All eight dimensions of the star schema, keyed by table name, from one pass over the trips."""
     spark = stg.sparkSession
+    members = dimension_members(stg).checkpoint()
+
+    def of(kind: str, names: list[str]) -> DataFrame:
+        types = {name: stg.schema[name].dataType if name in stg.columns else "string" for name in names}
+        labels = [F.col("labels")[i].cast(types[name]).alias(name) for i, name in enumerate(names)]
+        return members.where(F.col("kind") == kind).select(*labels, "fee_airport", "fee_cbd", "PickupDT", "DropoffDT")
+
     return {
-        "dim_date": dim_date(stg),
+        "dim_date": dim_date(of("vendor", ["VendorName"])),
         "dim_time_of_day": dim_time_of_day(spark),
-        "dim_vendor": dim_vendor(stg),
-        "dim_location": dim_location(stg),
-        "dim_rate_code": dim_rate_code(stg),
-        "dim_payment_type": dim_payment_type(stg),
+        "dim_vendor": dim_vendor(of("vendor", ["VendorName"])),
+        "dim_location": keyed_locations(finish_locations(of("location", schemas.LOCATION_NAMES))),
+        "dim_rate_code": dim_rate_code(of("rate", ["RateCodeDesc"])),
+        "dim_payment_type": dim_payment_type(of("payment", ["PaymentTypeDesc"])),
         "dim_passenger_group": dim_passenger_group(spark),
-        "dim_trip_characteristics": dim_trip_characteristics(stg),
+        "dim_trip_characteristics": dim_trip_characteristics(of("flags", schemas.TRIP_FLAGS)),
     }

@@ -58,6 +58,11 @@ def merged_nets(trips: DataFrame, old: DataFrame | None, keys: list[str]) -> Dat
     return nets.groupBy(*keys, "TimeKey").agg(F.sum("net").cast("bigint").alias("net"))
 
 
+def negated(cells: DataFrame, columns: list[str]) -> DataFrame:
+    """``cells`` with the signs of ``columns`` turned, to be taken out of a sum."""
+    return cells.withColumns({c: -F.col(c) for c in columns})
+
+
 def snapshot_rows(totals: DataFrame, nets: DataFrame, keys: list[str]) -> DataFrame:
     """Snapshot rows from merged cell totals and merged minute nets."""
     peaks = intervals.peak_open(nets, keys)
@@ -99,7 +104,8 @@ class DailySnapshotStore:
         found = _read(self.spark, self.snapshot_path)
         if found is None:
             return self.spark.createDataFrame([], self._snapshot_schema())
-        return found.select(*self.keys, *schemas.DAILY_TOTAL_COLUMNS, *schemas.DAILY_OCCUPANCY_COLUMNS)
+        # A cell whose trips were all taken out again stays stored with a count of 0.
+        return found.where("TripsCount > 0").select(*self.keys, *schemas.DAILY_TOTAL_COLUMNS, *schemas.DAILY_OCCUPANCY_COLUMNS)
 
     def _snapshot_schema(self) -> str:
         key_types = {"DateKey": "int", "VendorKey": "int", "PickupLocationKey": "int"}
@@ -111,19 +117,20 @@ class DailySnapshotStore:
                  "OpenTripsAtPeakHourNight bigint"]
         return ", ".join(cols)
 
-    def merge(self, trips: DataFrame, batch_id: str) -> DataFrame:
+    def merge(self, trips: DataFrame, batch_id: str, retracted: DataFrame | None = None) -> DataFrame:
         """Merges trip rows (cell keys plus trip columns) as batch ``batch_id``.
 
         ``trips`` carries ``DateKey``, the other cell keys, ``DropoffDateKey``,
         ``PickupTimeKey``, ``DropoffTimeKey`` and the six summed measures, as
-        ``facts.natural_trip_cells`` or ``facts.trip_cells`` give them.
+        ``facts.natural_trip_cells`` or ``facts.trip_cells`` give them. ``retracted`` trips, merged
+        earlier, are taken out of their cells in the same step.
         """
         batch_id = str(batch_id)
         if self.has_merged(batch_id):
             return self.snapshot()
         # The ready record is written last: without it the pending tables may be incomplete.
         if _read(self.spark, self._pending(batch_id, "ready")) is None:
-            if not self._compute_pending(trips, batch_id):
+            if not self._compute_pending(trips, retracted, batch_id):
                 self._log(batch_id)
                 return self.snapshot()
             self._write_id(batch_id, self._pending(batch_id, "ready"))
@@ -134,18 +141,21 @@ class DailySnapshotStore:
         self._log(batch_id)
         return self.snapshot()
 
-    def _compute_pending(self, trips: DataFrame, batch_id: str) -> bool:
+    def _compute_pending(self, trips: DataFrame, retracted: DataFrame | None, batch_id: str) -> bool:
         keys = self.keys
-        days = [r.DateKey for r in trips.select("DateKey").distinct().collect()]
+        changed = trips if retracted is None else trips.unionByName(retracted)
+        days = [r.DateKey for r in changed.select("DateKey").distinct().collect()]
         if not days:
             return False
-        old_snap = _read(self.spark, self.snapshot_path)
-        old_min = _read(self.spark, self.minutes_path)
         in_days = F.col("DateKey").isin(days)
-        nets = merged_nets(trips, None if old_min is None else old_min.filter(in_days), keys)
-        nets.write.mode("overwrite").parquet(self._pending(batch_id, "minutes"))
+        old_snap, old_min = (None if old is None else old.filter(in_days) for old in (
+            _read(self.spark, self.snapshot_path), _read(self.spark, self.minutes_path)))
+        if retracted is not None:
+            old_snap = old_snap.select(*keys, *_ADDITIVE).unionByName(negated(merged_totals(retracted, None, keys), _ADDITIVE))
+            old_min = old_min.select(*keys, "TimeKey", "net").unionByName(negated(intervals.minute_net(retracted, keys), ["net"]))
+        merged_nets(trips, old_min, keys).write.mode("overwrite").parquet(self._pending(batch_id, "minutes"))
         stored_nets = self.spark.read.parquet(self._pending(batch_id, "minutes"))
-        totals = merged_totals(trips, None if old_snap is None else old_snap.filter(in_days), keys)
+        totals = merged_totals(trips, old_snap, keys)
         snapshot_rows(totals, stored_nets, keys).write.mode("overwrite").parquet(self._pending(batch_id, "snapshot"))
         return True
 

@@ -65,10 +65,10 @@ def read_processed(spark: SparkSession, path: str, fmt: str = "parquet", with_id
 def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
     """The CSV export read back as 24 text columns; the header line is skipped.
 
-    Every field is text; an empty field reads as ''.
+    Every field is text, line breaks included; an empty field reads as ''.
     """
     df = spark.read.csv(path, schema=schemas.PREPARED_TEXT_SCHEMA, header=True, quote='"', escape='"',
-                        multiLine=False, mode="PERMISSIVE")
+                        multiLine=True, mode="PERMISSIVE")
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in schemas.PREPARED_COLUMNS])
 
 

@@ -84,15 +84,46 @@ def test_prepare_stream_rejects_other_schemas_and_resumes(spark, sf0001, scratch
     trips.coalesce(1).write.parquet(f"{inbox}/good")
     trips.withColumn("vendor_id", F.col("vendor_id").cast("bigint")).coalesce(1).write.parquet(f"{inbox}/bad")
     zones = tables.read_zones(spark, jobs.zones_path(sf0001))
-    out, rejected, checkpoint = f"{scratch_dir}/prepared", f"{scratch_dir}/rejected", f"{scratch_dir}/ck"
+    root = f"{scratch_dir}/stream"
 
-    streams.start_prepare_stream(spark, f"{inbox}/*/*.parquet", zones, out, rejected, checkpoint).awaitTermination()
-    prepared = streams.read_batch_table(spark, out)
+    streams.start_prepare_stream(spark, f"{inbox}/*/*.parquet", zones, root).awaitTermination()
+    prepared = streams.read_stream_table(spark, root, "prepared")
     assert prepared.count() == jobs.prepare_trips(spark, sf0001).count()
-    bad = streams.read_batch_table(spark, rejected).collect()
+    bad = streams.read_stream_table(spark, root, "rejected_files").collect()
     assert len(bad) == 1 and "/bad/" in bad[0].path and "vendor_id:bigint" in bad[0].found_schema
-    streams.start_prepare_stream(spark, f"{inbox}/*/*.parquet", zones, out, rejected, checkpoint).awaitTermination()
-    assert streams.read_batch_table(spark, out).count() == prepared.count()
+    streams.start_prepare_stream(spark, f"{inbox}/*/*.parquet", zones, root).awaitTermination()
+    assert streams.read_stream_table(spark, root, "prepared").count() == prepared.count()
+
+
+def test_streams_read_new_files_only_and_replace_old_rows(spark, scratch_dir):
+    glob, root = f"{scratch_dir}/processed_trips*.parquet", f"{scratch_dir}/stream"
+    store = snapshot.natural_snapshot_store(spark, f"{scratch_dir}/snapshot")
+    morning, late = trip("2026-03-02 08:00:00", "2026-03-02 08:30:00"), trip("2026-03-05 08:10:00", "2026-03-05 08:20:00")
+
+    n_read = [0]
+
+    def run() -> tuple[list, int]:
+        """Trips and peak per day after a run, and how many files it read."""
+        streams.start_daily_snapshot_stream(spark, glob, store, root).awaitTermination()
+        n_read.append(spark.read.parquet(f"{root}/files").count())
+        cells = [(r.DateKey, r.TripsCount, r.MaxSimultaneousTrips) for r in store.snapshot().orderBy("DateKey").collect()]
+        return cells, n_read[-1] - n_read[-2]
+
+    def put_file(name: str, *rows: dict) -> None:
+        """A single file of its own name, written over the earlier one."""
+        text_rows(spark, *rows).toPandas().to_parquet(f"{scratch_dir}/{name}", index=False)
+
+    put_file("processed_trips_1.parquet", morning, morning, late)
+    assert run() == ([(20260302, 2, 2), (20260305, 1, 1)], 1)
+    assert run() == ([(20260302, 2, 2), (20260305, 1, 1)], 0)
+    put_file("processed_trips_2.parquet", morning, {"pickup_datetime": "junk"})
+    assert run() == ([(20260302, 3, 3), (20260305, 1, 1)], 1)
+    put_file("processed_trips_1.parquet", morning)
+    assert run() == ([(20260302, 2, 2)], 1)
+    assert streams.read_stream_table(spark, root, "stg_trip").count() == 2
+    assert streams.read_stream_table(spark, root, "quarantine_trip").count() == 1
+    put_file("processed_trips_2.parquet", {"pickup_datetime": "junk"})
+    assert run() == ([(20260302, 1, 1)], 1)
 
 
 def test_incremental_load_keeps_keys_and_raises_flags(spark, scratch_dir):

@@ -27,6 +27,12 @@ def test_export_keeps_spaces_around_labels(spark, scratch_dir):
     assert back.select("pu_zone", "do_zone").first() == (" Ashby Landing ", "Mill, \"Old\" ")
 
 
+def test_export_keeps_line_breaks_in_labels(spark, scratch_dir):
+    labels = ["Mill\rRow", "Mill\nRow", "Mill\r\n, \"Row\"", "\n"]
+    _, back = export.export_prepared_csv(text_rows(spark, *[{"pu_zone": x, "do_zone": "after"} for x in labels]), scratch_dir)
+    assert sorted((r.pu_zone, r.do_zone) for r in back.collect()) == sorted((x, "after") for x in labels)
+
+
 def test_half_written_merge_is_computed_again(spark, scratch_dir):
     store = snapshot.natural_snapshot_store(spark, scratch_dir)
     staged = stage_trips(text_rows(spark, {}, {"pu_zone": "Mill Row"}), id_col=None)
