@@ -1,7 +1,8 @@
 """License detection by ordered signature rules.
 
-Each license has one regular expression per form in which texts refer to it. A rule runs
-only on texts that hold the license's keyword. Where detections overlap, one that lies within
+Each license has one regular expression per form in which texts refer to it by name, and
+there are signatures of their own for short names, links, notices and characteristic sentences
+of the license texts. A rule runs only on texts that hold its keyword. Where detections overlap, one that lies within
 the interval of another of at least its priority is suppressed, so that "Apache License,
 Version 2.0" is one license and not two.
 """
@@ -62,6 +63,47 @@ FORMS = (
 )
 PHRASE_CERTAINTY = 0.6
 
+# Creative Commons licenses by the terms in their short names and links.
+CREATIVE_COMMONS = ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")
+# Label, keyword, pattern: short names, which need no further word around them.
+SHORT_NAMES = [
+    *((f"cc-{terms}-4.0", "cc", rf"(?<!\w)cc[- ]{terms.replace('-', '[- ]')}(?:[- ]4\.0)?(?![- ](?:nc|nd|sa)(?!\w))(?![\w])(?![- ]?[123]\.)")
+      for terms in CREATIVE_COMMONS),
+    ("agpl-3.0", "agpl", r"(?<!\w)agpl(?:[- ]?v?3(?:\.0)?)?(?:\+|-only|-or-later)?(?!\w)"),
+    ("gpl-2.0", "gpl", r"(?<!\w)(?:gnu )?gpl[- ]?v?2(?:\.0)?(?:\+|-only|-or-later)?(?!\w)"),
+    ("gpl-3.0", "gpl", r"(?<!\w)(?:gnu )?gpl[- ]?v?3(?:\.0)?(?:\+|-only|-or-later)?(?!\w)"),
+    ("lgpl-2.1", "lgpl", r"(?<!\w)(?:gnu )?lgpl[- ]?v?2(?:\.1)?(?:\+|-only|-or-later)?(?!\w)"),
+    ("lgpl-3.0", "lgpl", r"(?<!\w)(?:gnu )?lgpl(?:[- ]?v?3(?:\.0)?)?(?:\+|-only|-or-later)?(?![\w-])"),
+    ("mpl-2.0", "mpl", r"(?<!\w)mpl[- ]?v?2(?:\.0)?(?!\w)"), ("epl-2.0", "epl", r"(?<!\w)epl[- ]?v?2(?:\.0)?(?!\w)"),
+    ("bsd-3-clause", "bsd", r"(?<!clause.)(?<!simplified.)(?<!original.)(?<![\w-])bsd(?:[- ]style)? license(?!\w)"),
+]
+# Label, keyword, pattern: addresses of license texts.
+LINKS = [
+    *((f"cc-{terms}-4.0", "creativecommons.org", rf"creativecommons\.org/licenses/{terms}/4\.0") for terms in CREATIVE_COMMONS),
+    ("cc0-1.0", "creativecommons.org", r"creativecommons\.org/publicdomain/zero/1\.0"),
+    ("apache-2.0", "apache.org", r"apache\.org/licenses/license-2\.0"), ("mpl-2.0", "mozilla.org", r"mozilla\.org/(?:en-us/)?mpl/2\.0"),
+    ("gpl-3.0", "gnu.org", r"gnu\.org/licenses/gpl(?:-3\.0)?(?:\.\w+)?(?![\w-])"), ("gpl-2.0", "gnu.org", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0"),
+    ("agpl-3.0", "gnu.org", r"gnu\.org/licenses/agpl"), ("lgpl-3.0", "gnu.org", r"gnu\.org/licenses/lgpl(?:-3\.0)?(?:\.\w+)?(?![\w-])"),
+    ("unlicense", "unlicense.org", r"(?<![\w-])unlicense\.org"), ("ofl-1.1", "sil.org", r"(?:scripts\.sil\.org/ofl|openfontlicense\.org)"),
+]
+# Label, keyword, pattern: sentences that stand in one license text only.
+SENTENCES = [
+    ("mit", "hereby granted", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("isc", "and/or distribute", r"permission to use, copy, modify,? and/or distribute this software for any purpose with or without fee"),
+    ("bsd-3-clause", "endorse or promote", r"neither the names? of .{1,200}? may be used to endorse or promote products"),
+    ("bsd-2-clause", "source and binary", r"redistribution and use in source and binary forms(?!(?s:.{0,3000})endorse or promote products)"),
+    ("apache-2.0", "compliance with the license", r"you may not use this file except in compliance with the license"),
+    ("gpl-3.0", "copyleft license for", r"the gnu general public license is a free, copyleft license for software"),
+    ("mpl-2.0", "source code form", r"this source code form is subject to the terms of the mozilla public license"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("zlib", "as-is", r"this software is provided ['\"]as-is['\"], without any express or implied warranty\. in no event will the authors"),
+    ("bsl-1.0", "machine-executable", r"machine-executable object code generated by a source language processor"),
+    ("wtfpl", "what the", r"you just do what the fuck you want to"),
+    ("cc0-1.0", "waive", r"has waived all copyright and related or neighbou?ring rights"),
+]
+# Signatures with the priority and certainty that they share with a form of names.
+SIGNATURES = ((LINKS, 2), (SENTENCES, 1), (SHORT_NAMES, 4))
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -78,15 +120,19 @@ def _compiled(pattern: str) -> re.Pattern:
 
 
 def _rules() -> list[Rule]:
-    """Every form of every license, by priority."""
-    return [Rule(label, (label if "{spdx}" in pattern else keyword).encode(),
+    """Every form of every license, and all signatures, by priority."""
+    signatures = [Rule(label, keyword.encode(), _compiled(pattern), priority, FORMS[priority][1])
+                  for rules, priority in SIGNATURES for label, keyword, pattern in rules]
+    named = [Rule(label, (label if "{spdx}" in pattern else keyword).encode(),
                  _compiled(pattern.format(spdx=re.escape(label), name=f"(?:{name})")), priority, certainty)
             for priority, (pattern, certainty) in enumerate(FORMS) for label, (keyword, name) in LICENSES.items()]
+    return sorted(named + signatures, key=lambda rule: rule.priority)
 
 
 RULES = _rules()
 # Without one of these no rule can match, which most texts are done with.
-HINTS = (b"licen", b"cc0", b"creative commons", b"wtfpl", b"cecill", b"bsd")
+HINTS = (b"licen", b"cc0", b"creative commons", b"wtfpl", b"cecill", b"bsd", b"cc by", b"cc-by", b"creativecommons", b"gpl", b"mpl", b"epl",
+         *sorted({keyword.encode() for _, keyword, _ in SENTENCES}))
 
 # Words are runs of digits, letters and all that is not ASCII.
 WORD = rb"0-9a-z\x80-\xff"

@@ -1,9 +1,11 @@
 """Weakly supervised quality rules: rules vote, their accuracies are estimated, a posterior decides.
 
 Everything is made of DataFrame functions. The measures of a text are taken within its row,
-so no text is shuffled. Each rule votes -1 (bad) or abstains with 0; the corpus is reduced
-to the number of documents per pattern of votes, and expectation-maximisation over these
-patterns estimates how accurate each rule is without any label.
+so no text is shuffled. Each rule votes good (1) or bad (-1), or abstains with 0; the corpus is
+reduced to the number of documents per pattern of votes, and expectation-maximisation over
+these patterns estimates how accurate each rule is without any label. Rules that agree with
+others gain weight. A rule that flags many texts which all others find good loses it, so its
+vote alone does not reject a text.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from fareway.llm.storage import stored
 
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
-CHARACTERS = {"n_symbols": "[#*$%&|<>]", "n_capitals": "[A-Z]", "n_marks": "[.,;:?!]"}
+CHARACTERS = {"n_symbols": "[#*$%&|<>]", "n_capitals": "[A-Z]", "n_marks": "[.,;:?!]", "n_letters": r"\p{L}"}
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -73,14 +75,14 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes bad if ``value`` lies outside ``fair``, else abstains; so it does without words."""
+    """Votes good if ``value`` lies in ``fair``, else bad; abstains on texts without words."""
 
     name: str
     value: Callable[[Column], Column]
     fair: tuple[float, float]
 
     def vote(self, m: Column) -> Column:
-        return F.when((m["n_words"] > 0) & ~self.value(m).between(*self.fair), -1).otherwise(0)
+        return F.when(m["n_words"] == 0, 0).when(self.value(m).between(*self.fair), 1).otherwise(-1)
 
 
 def _share(part: str, whole: str) -> Callable[[Column], Column]:
@@ -90,6 +92,7 @@ def _share(part: str, whole: str) -> Callable[[Column], Column]:
 RULES = (
     Rule("word_length", _share("word_chars", "n_words"), fair=(2.0, 15.0)),
     Rule("symbols", _share("n_symbols", "word_chars"), fair=(0.0, 0.06)),
+    Rule("letters", _share("n_letters", "word_chars"), fair=(0.9, 1.0)),
     Rule("capitals", _share("n_capitals", "word_chars"), fair=(0.0, 0.45)),
     Rule("marks", _share("n_marks", "word_chars"), fair=(0.0, 0.2)),
     Rule("repeated_words", _share("n_repeat_words", "n_words"), fair=(0.0, 0.2)),
@@ -109,29 +112,31 @@ def _posterior(votes: list[Column], good_share: float, rates: list[Rates]) -> Co
     """Probability that a document is good, given its votes; an abstention says nothing."""
     odds = F.lit(math.log(good_share / (1 - good_share)))
     for vote, r in zip(votes, rates):
-        odds = odds + F.when(vote == -1, math.log(r.on_good / r.on_bad)).otherwise(0.0)
+        odds = odds + F.when(vote == -1, math.log(r.on_good / r.on_bad)).when(
+            vote == 1, math.log((1 - r.on_good) / (1 - r.on_bad))).otherwise(0.0)
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-odds))
 
 
 def estimate_rates(votes: DataFrame, names: list[str], good_share: float, rounds: int = 8) -> list[Rates]:
     """Each rule's rates, by expectation-maximisation over the counts of vote patterns.
 
-    ``votes`` has a row per document. Rates are smoothed by one document that votes as the
-    start values say, so a rule that never votes, or an empty table, keeps their proportion.
+    ``votes`` has a row per document. Rates are smoothed by one document of each kind that votes
+    as the start values say, so a rule that never votes, or an empty table, keeps these.
     """
     patterns = stored(votes.groupBy(*names).count().coalesce(1), "vote-patterns")
     start, rates = Rates(), [Rates()] * len(names)
     good, bad = F.col("count") * F.col("p"), F.col("count") * (1 - F.col("p"))
     for _ in range(rounds):
         weighed = patterns.withColumn("p", _posterior([F.col(n) for n in names], good_share, rates))
-        total, *flagged = [x or 0.0 for x in weighed.agg(F.sum("count"), *[
-            F.sum(F.when(F.col(n) == -1, weight)) for n in names for weight in (good, bad)]).first()]
-        n_good, n_bad = total * good_share + 1, total * (1 - good_share) + 1
+        sums = [x or 0.0 for x in weighed.agg(F.count("*"), *[
+            F.sum(F.when(condition, weight)) for n in names for weight in (good, bad)
+            for condition in (F.col(n) == -1, F.col(n) != 0)]).first()][1:]
         before, rates = rates, [
-            Rates(min(g, b), b) for g, b in ((
-                (flagged[i] + start.on_good) / n_good, (flagged[i + 1] + start.on_bad) / n_bad)
-                for i in range(0, len(flagged), 2))]
-        if all(abs(math.log(a.on_good * b.on_bad / a.on_bad / b.on_good)) < 0.01 for a, b in zip(before, rates)):
+            Rates((sums[i] + start.on_good) / (sums[i + 1] + 1), (sums[i + 2] + start.on_bad) / (sums[i + 3] + 1))
+            for i in range(0, len(sums), 4)]
+        # A rule that is wrong more often than right says nothing, rather than the opposite.
+        rates = [Rates(min(r.on_good, r.on_bad), r.on_bad) for r in rates]
+        if all(abs(a.on_good - b.on_good) + abs(a.on_bad - b.on_bad) < 0.001 for a, b in zip(before, rates)):
             break
     return rates
 

@@ -20,7 +20,7 @@ from fareway.llm.mixing import mix_documents, text_topic
 from fareway.llm.near_duplicates import near_duplicates, prefix_depth
 from fareway.llm.packing import best_fit_rounds, pack_documents
 from fareway.llm.quality_classifier import score_documents, train_quality_model
-from fareway.llm.quality_rules import judge_documents
+from fareway.llm.quality_rules import _posterior, estimate_rates, judge_documents
 from fareway.llm.storage import stored
 
 SCHEMA = "doc_id long, text string, source string, lang string, verdict string, node int"
@@ -94,6 +94,17 @@ def test_quality_measures_and_verdicts(docs):
     assert judge_documents(docs.limit(0)).count() == 0
 
 
+def test_a_lone_vote_of_an_inaccurate_rule_rejects_nothing(spark):
+    # Rule a flags half of all texts, which no other rule does; b and c agree on a few.
+    rows = [(-1 if i % 2 else 1, 1, 1) for i in range(960)] + [(1, -1, -1)] * 40
+    names = ["a", "b", "c"]
+    votes = spark.createDataFrame(rows, "a int, b int, c int")
+    rates = estimate_rates(votes, names, good_share=0.9)
+    quality = _posterior([F.col(n) for n in names], 0.9, rates)
+    found = {(r.a, r.b): r.quality for r in votes.distinct().withColumn("quality", quality).collect()}
+    assert found[-1, 1] > 0.5 and found[1, 1] > 0.9 and found[1, -1] < 0.1
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     found = {r.doc_id: r for r in near_duplicates(docs).collect()}
     sets = {}
@@ -181,6 +192,16 @@ def test_license_places_labels_and_suppression(docs):
     assert scan_text("x The MIT-License; mit\nlicense")[:5] == (6, 2, 2, 4, "mit")
     assert scan_text("Licensed under the Apache License, Version 2.0.")[4:] == ("apache", "apache,apache-2.0", 0.95)
     assert scan_text("SPDX-License-Identifier: BSD-3-Clause")[5] == "bsd-3-clause"
+    for text, labels in {
+            "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc-4.0", "see CC-BY 4.0": "cc-by,cc-by-4.0", "CC BY-NC-SA": "cc-by,cc-by-nc-sa-4.0",
+            "CC BY 2.0": "cc-by", "https://creativecommons.org/licenses/by-nd/4.0/": "cc-by-nd-4.0", "released under GPLv3": "gpl-3.0",
+            "the LGPL": "lgpl-3.0", "(GPL-2.0-or-later)": "gpl-2.0", "under a BSD license": "bsd-3-clause", "the 2-clause BSD license": "bsd-2-clause",
+            "Permission is hereby granted, free of charge, to any person\n obtaining a copy of this software": "mit",
+            "Redistribution and use in source and binary forms, with or without": "bsd-2-clause",
+            "Redistribution and use in source and binary forms. Neither the name of the X nor the names may be used to endorse or promote products": "bsd-3-clause",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee": "isc",
+            "a simple sample, people, bsd systems": ""}.items():
+        assert scan_text(text)[5] == labels, text
     assert scan_text("submit license forms, access by car")[1:] == (0, None, None, "", "", 0.0)
     rows = {r.doc_id: r for r in scan_licenses(docs).collect()}
     assert rows[0].n_words == 0 and rows[11].labels == "apache,apache-2.0" and rows[7].n_words == 30_000
