@@ -2,7 +2,8 @@
 
 Positive-unlabelled learning: bad texts need no labels. The unlabelled texts are a mixture
 of good and bad ones in proportions given by the class prior, so the risk on bad texts is the
-risk on the mixture less the good texts' part of it. That difference cannot be negative, and
+risk on the mixture less the good texts' part of it. The prior itself is estimated from how a
+first model scores the trusted and the unlabelled texts. That difference cannot be negative, and
 training steps back where it would be, which keeps it from overfitting.
 """
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 # Bytes of printable punctuation and of layout, each a feature of its own.
 MARKS = [b for b in range(128) if not chr(b).isalnum() and (b >= 32 or chr(b) in "\n\t")]
 N_FEATURES = len(MARKS) + 8
+# Too high a prior takes rare kinds of bad texts for good ones; a lower one only makes scores stricter.
+PRIOR_MARGIN = 0.85
 
 
 def text_features(texts: pd.Series) -> np.ndarray:
@@ -72,6 +75,19 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 150
     return QualityModel(mean, scale, w[:-1], float(w[-1]))
 
 
+def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among unlabelled ones, from the scores of both.
+
+    Unlabelled good texts are scored like trusted ones. So above any threshold the share of the
+    unlabelled is at least the prior times that of the trusted, and it is no more where the
+    threshold turns all bad texts away. So the least ratio over the thresholds that half of the
+    trusted ones pass bounds the prior from above, and PRIOR_MARGIN of it is used.
+    """
+    thresholds = np.quantile(good, np.linspace(0, 0.5, 46))
+    ratios = [(unlabelled >= t).mean() / (good >= t).mean() for t in thresholds]
+    return PRIOR_MARGIN * max(0.05, min(1.0, *ratios))
+
+
 def in_held_out_fold(doc_id: Column, folds: int = 5) -> Column:
     """True for the documents that no label may be learned from."""
     return F.crc32(doc_id.cast("string")) % folds == 0
@@ -81,12 +97,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_0
                         text_col: str = "text", label_col: str = "quality") -> QualityModel | None:
     """Learns from at most ``max_rows`` good and ``max_rows`` unlabelled texts outside the held-out fold.
 
-    Both samples are those with the smallest hashes of their ids. The class prior is the share
-    of good ones among the usable labels. Without any good text there is no model.
+    Both samples are those with the smallest hashes of their ids. Labels of bad texts are not
+    needed. Without any good text there is no model. Repeated rows are learned from each time.
     """
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label")).where(
         F.col("doc_id").isNotNull() & F.col("label").isNotNull() & ~in_held_out_fold(F.col("doc_id")))
-    prior = known.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0]
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     samples = []
     for ids in (known.where("label = 1").select("doc_id"), texts.where(~in_held_out_fold(F.col("doc_id"))).select("doc_id")):
@@ -94,7 +109,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_0
         rows = texts.join(F.broadcast(chosen), "doc_id").select("text").mapInPandas(_feature_rows, "features array<double>")
         samples.append(np.array([r.features for r in rows.collect()]).reshape(-1, N_FEATURES))
     good, unlabelled = samples
-    return fit(good, unlabelled, min(0.99, prior)) if len(good) and len(unlabelled) else None
+    if not len(good) or not len(unlabelled):
+        return None
+    first = fit(good, unlabelled, prior=0.5, steps=500)
+    return fit(good, unlabelled, class_prior(first.score(good), first.score(unlabelled)))
 
 
 def _feature_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

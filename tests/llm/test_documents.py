@@ -179,10 +179,12 @@ def test_classifier_ranks_held_out_texts(spark):
     good = [(i, prose(i, 80), 1) for i in range(0, 600, 2)]
     bad = [(i, " ".join(w + "###" for w in prose(i, 80).split()), 0) for i in range(1, 300, 2)]
     table = spark.createDataFrame([*good, *bad, (9000, None, None), (9001, "", None)], "doc_id long, text string, quality int")
-    model = train_quality_model(table, table.select("doc_id", "quality"))
-    scored = score_documents(table, model).collect()
-    held_out = [r for r in scored if zlib.crc32(str(r.doc_id).encode()) % 5 == 0 and r.quality is not None]
-    assert min(r.score for r in held_out if r.quality) > max(r.score for r in held_out if not r.quality)
+    for labels in (table, table.where("quality = 1")):  # bad texts need no labels
+        model = train_quality_model(table, labels.select("doc_id", "quality"))
+        scored = score_documents(table, model).collect()
+        held_out = [r for r in scored if zlib.crc32(str(r.doc_id).encode()) % 5 == 0 and r.quality is not None]
+        assert min(r.score for r in held_out if r.quality) > max(r.score for r in held_out if not r.quality)
+        assert all(r.predicted == r.quality for r in held_out)
     assert all(0 <= r.score <= 1 and r.predicted == int(r.score >= 0.3) for r in scored)
     assert train_quality_model(table, table.where("quality = 0").select("doc_id", "quality")) is None
     assert score_documents(table.limit(0), None).count() == 0
