@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from fareway.llm.components import connected_components
 from fareway.llm.storage import discard, stored
+from fareway.operators.keys import broadcast_if_small
 
 TREES = 24
 MAX_DEPTH = 8
@@ -103,12 +104,20 @@ def ngram_sets(docs: DataFrame, n: int, depth: int, id_col: str, text_col: str)
     return texts.mapInArrow(hashed, f"doc_id {id_type}, node long, ngrams array<int>, prefixes array<long>")
 
 
+def sets_of(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The n-gram set of each of these nodes, once.
+
+    The nodes are stored and counted first: while they are few, only their sets are moved.
+    """
+    wanted = stored(nodes.select("node").distinct(), "wanted")
+    return (sets.join(broadcast_if_small(wanted, wanted.count()), "node", "left_semi")
+            .groupBy("node").agg(F.first("ngrams").alias("ngrams")))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs of nodes (a, b) whose n-gram sets have at least this Jaccard similarity."""
-    # Stored, so that the planner knows how few they are before it moves the sets.
-    wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct(), "wanted")
-    known = sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("ngrams").alias("ngrams"))
-    known = stored(known, "ngram-sets")
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node")))
+    known = stored(sets_of(nodes, sets), "ngram-sets")
     shared = F.size(F.array_intersect("x", "y"))
     found = stored(pairs.join(known.select(F.col("node").alias("a"), F.col("ngrams").alias("x")), "a")
             .join(known.select(F.col("node").alias("b"), F.col("ngrams").alias("y")), "b")
@@ -210,8 +219,7 @@ def count_links(sets: DataFrame, joined: DataFrame, similarity: float) -> DataFr
     ``joined`` has the component of each linked node. Every two texts of a component are
     compared, but only blocks of texts and their counts become rows.
     """
-    known = sets.join(joined.select("node"), "node", "left_semi").groupBy("node").agg(F.first("ngrams").alias("ngrams"))
-    known = stored(known.join(joined, "node").withColumn("group", F.col("component")), "ngram-sets")
+    known = stored(sets_of(joined, sets).join(joined, "node").withColumn("group", F.col("component")), "ngram-sets")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,8 +271,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
     parts = tries.where(F.col("at") < TREES).select("node", "prefix").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = parts.groupBy("prefix").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     parts = stored(parts.join(several.select("prefix"), "prefix").distinct(), "parts")
-    known = sets.join(parts.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("ngrams").alias("ngrams"))
-    known = stored(parts.join(known, "node").withColumnRenamed("prefix", "group"), "ngram-sets")
+    known = stored(parts.join(sets_of(parts, sets), "node").withColumnRenamed("prefix", "group"), "ngram-sets")
     more = link_components(known, similarity)
     discard(known)
 
