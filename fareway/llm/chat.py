@@ -8,7 +8,7 @@ rendering, so that no turn is trained on more often than it was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,9 +36,15 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.join(proper, ["n", "prefix"], "left_anti").select("conv_id", "n")
 
 
+def without_markers(text: Column) -> Column:
+    """``text`` with the template's own markers spaced out, so that no text can pose as a turn."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1| >")
+
+
 def format_conversations(conversations: DataFrame, default_role: str = "user") -> DataFrame:
     """One row per maximal conversation: conv_id, n_turns and text in the ChatML template.
 
+    Markers of the template inside a role or text are spaced out, as in ``< |im_end| >``.
     A null role counts as ``default_role`` and a null text as empty. Exact repeats of a turn
     (same conversation, turn, role and text) count once, rows without conv_id are left out
     as they belong to no conversation, other columns are ignored, and no rows give no rows.
@@ -46,6 +52,6 @@ def format_conversations(conversations: DataFrame, default_role: str = "user") -
     turns = conversations.where("conv_id IS NOT NULL").select(
         "conv_id", "turn", F.coalesce("role", F.lit(default_role)).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
     kept = turns.join(maximal_conversations(turns).select("conv_id"), "conv_id", "left_semi")
-    rendered = F.concat(F.lit("<|im_start|>"), "role", F.lit("\n"), "text", F.lit("<|im_end|>\n"))
+    rendered = F.concat(F.lit("<|im_start|>"), without_markers(F.col("role")), F.lit("\n"), without_markers(F.col("text")), F.lit("<|im_end|>\n"))
     parts = F.array_sort(F.collect_list(F.struct("turn", "role", "text", rendered.alias("rendered"))))
     return kept.groupBy("conv_id").agg(F.count("*").alias("n_turns"), F.array_join(parts["rendered"], "").alias("text"))
