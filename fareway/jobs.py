@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fareway import schemas
 from fareway.functions import calendar as cal
 from fareway.operators import audit, dimensions, facts, prepare, quality, sampling
-from fareway.plans import forecast, queries, reports, views
+from fareway.plans import forecast, queries, reports, trip_patterns, views
 from fareway.plans import warehouse as wh_plan
 from fareway.session import shared_root
 from fareway.sources import export, tables
@@ -437,6 +437,21 @@ def forecast_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast_zone_demand(_trips(spark, source_dir), _zones(spark, source_dir), FORECAST_DAY)
 
 
+def zone_travel_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usual and bad travel time for every pair of zones and part of the day."""
+    return trip_patterns.zone_travel_times(_trips(spark, source_dir), _zones(spark, source_dir))
+
+
+def find_shareable_rides(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per direction between two zones: how many small parties could have shared a taxi."""
+    return trip_patterns.find_shareable_rides(_trips(spark, source_dir), _zones(spark, source_dir))
+
+
+def release_anonymous_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip figures in the finest detail that leaves no group of fewer than ten trips."""
+    return trip_patterns.release_anonymous_trips(_trips(spark, source_dir), prepare.repair_zone_lookup(_zones(spark, source_dir)))
+
+
 # Streams over the folder's files.
 
 def _stream_root(spark: SparkSession, kind: str, files: str) -> str:

@@ -527,3 +527,47 @@ UNION ALL SELECT 'text_rows', count(*) FROM processed_trips
 UNION ALL SELECT 'staged', count(*) FROM stg
 UNION ALL SELECT 'rejected', (SELECT count(*) FROM processed_trips) - (SELECT count(*) FROM stg)
 """
+
+_METERED = "dropoff_datetime > pickup_datetime"
+_MARCH_RECORDS = f"pickup_datetime >= TIMESTAMP '2026-03-01' AND pickup_datetime < TIMESTAMP '2026-04-01' AND {_METERED}"
+_ZONES = "zones AS (SELECT location_id AS id, min(borough) AS borough FROM zone_lookup WHERE location_id IS NOT NULL GROUP BY 1)"
+
+# Travel times for every pair of zones and part of the day, from the zones, boroughs or the city.
+ZONE_TRAVEL_TIMES_SQL = f"""
+WITH {_ZONES},
+parts(part, first, last) AS (VALUES ('LateNight', 0, 4), ('Morning', 5, 11), ('Afternoon', 12, 16), ('Evening', 17, 20), ('Night', 21, 23)),
+rides AS (SELECT p.id AS pu, d.id AS dof, p.borough AS pb, d.borough AS db, part, datediff('second', pickup_datetime, dropoff_datetime) AS s
+  FROM trip_records JOIN zones p ON p.id = pu_location_id JOIN zones d ON d.id = do_location_id
+  JOIN parts ON hour(pickup_datetime) BETWEEN first AND last WHERE {_METERED}),
+by_zone AS (SELECT pu, dof, part, count(*) AS n, quantile_disc(s, 0.5) AS m, quantile_disc(s, 0.9) AS q FROM rides GROUP BY ALL),
+by_borough AS (SELECT pb, db, part, count(*) AS n, quantile_disc(s, 0.5) AS m, quantile_disc(s, 0.9) AS q FROM rides GROUP BY ALL),
+by_city AS (SELECT part, count(*) AS n, quantile_disc(s, 0.5) AS m, quantile_disc(s, 0.9) AS q FROM rides GROUP BY ALL)
+SELECT p.id AS pu_location_id, d.id AS do_location_id, parts.part AS time_bucket,
+  CASE WHEN z.n >= 10 THEN 'zones' WHEN b.n >= 10 THEN 'boroughs' ELSE 'city' END AS basis,
+  CASE WHEN z.n >= 10 THEN z.n WHEN b.n >= 10 THEN b.n ELSE coalesce(c.n, 0) END AS trips,
+  CASE WHEN z.n >= 10 THEN z.m WHEN b.n >= 10 THEN b.m ELSE c.m END AS median_seconds,
+  CASE WHEN z.n >= 10 THEN z.q WHEN b.n >= 10 THEN b.q ELSE c.q END AS p90_seconds
+FROM zones p CROSS JOIN zones d CROSS JOIN parts
+LEFT JOIN by_zone z ON z.pu = p.id AND z.dof = d.id AND z.part = parts.part
+LEFT JOIN by_borough b ON b.pb IS NOT DISTINCT FROM p.borough AND b.db IS NOT DISTINCT FROM d.borough AND b.part = parts.part
+LEFT JOIN by_city c ON c.part = parts.part
+"""
+
+# Published trip groups of March 2026, level by level, each from the trips that the former left.
+ANONYMOUS_TRIPS_SQL = f"""
+WITH zones AS (SELECT location_id AS id, min(CASE WHEN zone = 'Outside of NYC' AND borough IS DISTINCT FROM 'Unknown' THEN zone ELSE borough END) AS borough
+  FROM zone_lookup WHERE location_id IS NOT NULL GROUP BY 1),
+rides AS (SELECT DISTINCT vendor_id, pickup_datetime AS t, dropoff_datetime AS u, CAST(pickup_datetime AS DATE) AS day, p.id AS pu, d.id AS dof,
+  p.borough AS pb, d.borough AS db FROM trip_records JOIN zones p ON p.id = pu_location_id JOIN zones d ON d.id = do_location_id WHERE {_MARCH_RECORDS}),
+one AS (SELECT *, count(*) OVER (PARTITION BY day, pu, dof) AS n FROM rides),
+two AS (SELECT * EXCLUDE n, count(*) OVER (PARTITION BY day, pu, db) AS n FROM one WHERE n < 10),
+three AS (SELECT * EXCLUDE n, count(*) OVER (PARTITION BY day, pb, db) AS n FROM two WHERE n < 10),
+four AS (SELECT * EXCLUDE n, count(*) OVER (PARTITION BY pb, db) AS n FROM three WHERE n < 10),
+shown AS (SELECT 1 AS level, day, pu, dof, pb, db, t, u FROM one WHERE n >= 10
+  UNION ALL SELECT 2, day, pu, NULL, pb, db, t, u FROM two WHERE n >= 10
+  UNION ALL SELECT 3, day, NULL, NULL, pb, db, t, u FROM three WHERE n >= 10
+  UNION ALL SELECT 4, NULL, NULL, NULL, pb, db, t, u FROM four WHERE n >= 10)
+SELECT level, day AS pickup_date, pu AS pu_location_id, dof AS do_location_id, pb AS pu_borough, db AS do_borough,
+  count(*) AS trips, avg(datediff('second', t, u)) / 60 AS mean_minutes
+FROM shown GROUP BY ALL
+"""

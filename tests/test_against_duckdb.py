@@ -43,6 +43,8 @@ CASES = {
     "zone_flow_balance": (jobs.zone_flow_balance, sql.ZONE_FLOW_BALANCE_SQL),
     "taxi_zone_hourly_profile": (jobs.taxi_zone_hourly_profile, sql.TAXI_ZONE_HOURLY_PROFILE_SQL),
     "trip_cube": (jobs.trip_cube, sql.TRIP_CUBE_SQL),
+    "zone_travel_times": (jobs.zone_travel_times, sql.ZONE_TRAVEL_TIMES_SQL),
+    "release_anonymous_trips": (jobs.release_anonymous_trips, sql.ANONYMOUS_TRIPS_SQL),
 }
 
 
