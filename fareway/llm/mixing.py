@@ -29,13 +29,14 @@ def text_topic(text: Column, topics: dict[str, str] = TOPICS) -> Column:
 
 
 def rake(cells: DataFrame, dims: list[str], targets: dict[str, dict[str, float]] | None = None,
-         flatten: float = 0.5, rounds: int = 12, tolerance: float = 0.005) -> DataFrame:
+         flatten: float = 0.5, rounds: int = 30, tolerance: float = 0.01) -> DataFrame:
     """``cells`` (dims and tokens) with the column weight, their share of the mixed corpus.
 
     ``targets`` gives relative shares of a dimension's values; a value without one gets 0. A
     dimension without targets is tempered: its values' shares follow their tokens to the
-    power ``flatten``, so that small ones gain. Rounds end when every share is within
-    ``tolerance`` of its target; targets that no weights can meet are met in part.
+    power ``flatten``, so that small ones gain. Rounds end when every share is off by less
+    than ``tolerance`` times its target, however small that is; targets that no weights can
+    meet are met in part.
     """
     # The table has a row per combination of values, whatever the number of documents.
     cells = cells.coalesce(1)
@@ -57,7 +58,7 @@ def rake(cells: DataFrame, dims: list[str], targets: dict[str, dict[str, float]]
             has = F.sum("weight").over(Window.partitionBy(dim))
             cells = cells.withColumn("weight", F.coalesce(F.col("weight") * F.try_divide(F.col(f"_{dim}"), has), F.lit(0.0)))
         cells = stored(cells.coalesce(1), "cells")
-        errors = reduce(F.greatest, [F.abs(F.sum("weight").over(Window.partitionBy(d)) - F.col(f"_{d}")) for d in dims])
+        errors = reduce(F.greatest, [F.abs(F.try_divide(F.sum("weight").over(Window.partitionBy(d)), F.col(f"_{d}")) - 1) for d in dims])
         if (cells.coalesce(1).select(errors.alias("e")).agg(F.max("e")).first()[0] or 0.0) < tolerance:
             break
     return cells.drop(*[f"_{dim}" for dim in wanted])

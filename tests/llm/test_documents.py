@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fareway.llm.license_scan import scan_licenses, scan_text
-from fareway.llm.mixing import mix_documents, text_topic
+from fareway.llm.mixing import mix_documents, rake, text_topic
 from fareway.llm.near_duplicates import near_duplicates, prefix_depth
 from fareway.llm.packing import best_fit_rounds, pack_documents
 from fareway.llm.quality_classifier import score_documents, train_quality_model
@@ -208,3 +208,12 @@ def test_license_places_labels_and_suppression(docs):
     rows = {r.doc_id: r for r in scan_licenses(docs).collect()}
     assert rows[0].n_words == 0 and rows[11].labels == "apache,apache-2.0" and rows[7].n_words == 30_000
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_a_small_source_gets_its_own_share(spark):
+    rows = [("big", "en", 900.0), ("big", "de", 90.0), ("tiny", "en", 1.0), ("tiny", "de", 9.0)]
+    targets = {"source": {"big": 0.998, "tiny": 0.002}, "lang": {"en": 0.5, "de": 0.5}}
+    weights = rake(spark.createDataFrame(rows, "source string, lang string, tokens double"), ["source", "lang"], targets).toPandas()
+    for dim, shares in targets.items():
+        for value, share in shares.items():
+            assert abs(weights[weights[dim] == value]["weight"].sum() / share - 1) < 0.01
