@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fareway import schemas
 from fareway.functions import calendar as cal
 from fareway.operators import audit, dimensions, facts, prepare, quality, sampling
-from fareway.plans import forecast, queries, reports, trip_patterns, views
+from fareway.plans import fares, forecast, queries, reports, shifts, trip_patterns, views
 from fareway.plans import warehouse as wh_plan
 from fareway.session import shared_root
 from fareway.sources import export, tables
@@ -452,6 +452,20 @@ def release_anonymous_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return trip_patterns.release_anonymous_trips(_trips(spark, source_dir), prepare.repair_zone_lookup(_zones(spark, source_dir)))
 
 
+def rebuild_taxi_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The month's trips linked into the shifts of single taxis, with the time waited before each."""
+    return shifts.rebuild_taxi_shifts(_trips(spark, source_dir))
+
+
+# First day whose fares are compared with those of earlier trips.
+AUDIT_DAY = dt.date(2026, 3, 25)
+
+
+def audit_fares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fare of the week from the audit day beside what such a ride used to cost."""
+    return fares.audit_fares(_trips(spark, source_dir), AUDIT_DAY)
+
+
 # Streams over the folder's files.
 
 def _stream_root(spark: SparkSession, kind: str, files: str) -> str:
