@@ -188,3 +188,21 @@ def test_zone_lookup_from_quoted_csv(spark, scratch_dir):
                  '2,"Unknown","N/A","N/A"\n')
     got = src.read_zones(spark, path).orderBy("location_id").collect()
     assert [tuple(r) for r in got] == [(1, "Kingsmere", "Oriel Ridge, North", "Outer Zone"), (2, "Unknown", "N/A", "N/A")]
+
+
+def test_wide_staging_rows_run_compiled_in_any_session(spark, scratch_dir):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    found = {}
+
+    class Watched(WarehouseStore):
+        def write(self, build_id, name, df, **layout):
+            found[name] = self.spark.conf.get(limit)
+            return super().write(build_id, name, df, **layout)
+
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "65535")
+    try:
+        wh_plan.build_warehouse(spark, text_rows(spark, trip("2026-03-01 10:00:00", "2026-03-01 10:20:00")), Watched(spark, scratch_dir))
+        assert (found["stg_trip"], spark.conf.get(limit)) == ("8000", "65535")
+    finally:
+        spark.conf.set(limit, before)
