@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rows import text_rows
 
 from fareway import jobs, schemas
-from fareway.operators import dimensions, quality
+from fareway.operators import dimensions, prepare, quality
 from fareway.operators.staging import stage_trips
 from fareway.plans import queries, snapshot
 from fareway.plans import warehouse as wh_plan
@@ -87,3 +87,12 @@ def test_schema_check_reads_every_file(spark, sf0001, scratch_dir):
     status = {r.column_name: r.status for r in tables.validate_trip_schema(spark.read.parquet(f"{scratch_dir}/t")).collect()}
     assert status.pop("vendor_id") == "type_differs" and status.pop("note") == "unexpected"
     assert set(status.values()) == {"ok"} and len(status) == len(schemas.RAW_TRIP_FIELDS) - 1
+
+
+def test_tasks_that_remove_repeats_stay_small(spark, monkeypatch):
+    rows = [(i % 40, amount) for i in range(120) for amount in (0.0, -0.0, float("nan"), None)]
+    table = spark.createDataFrame(rows, "vendor_id int, tip_amount double")
+    monkeypatch.setattr(prepare, "DISTINCT_TASK_ROWS", 50)
+    found = prepare.distinct_trip_records(table)
+    assert found.count() == 40 * 3
+    assert found.rdd.getNumPartitions() == 480 // 50 + 1
