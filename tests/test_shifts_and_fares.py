@@ -81,6 +81,30 @@ def test_unknown_places_link_nothing(spark):
     assert shifts.rebuild_taxi_shifts(table.limit(0)).collect() == []
 
 
+def test_shifts_go_on_from_slice_to_slice(spark):
+    rng = random.Random(5)
+    numbers = sorted({(rng.randrange(6) << shifts.SLICE_BITS) + rng.randrange(1000) for _ in range(400)})
+    taxis = [numbers[i::7] for i in range(7)]
+    links = [(trip, previous, 60) for taxi in taxis for previous, trip in zip(taxi, taxi[1:])]
+    found = shifts.first_trips(spark.createDataFrame(links, "trip long, previous long, waited_seconds long"))
+    expected = {(trip, 60, taxi[0], i) for taxi in taxis for i, trip in enumerate(taxi) if i}
+    assert {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
+
+
+def test_only_jumps_between_slices_are_joined_repeatedly(spark, monkeypatch):
+    written = {}
+
+    def counted(df, label):
+        table = tables.stored(df, label)
+        written.setdefault(label, []).append(table.count())
+        return table
+
+    monkeypatch.setattr(shifts, "stored", counted)
+    links = [(i, i - 1, 60) for i in range(1, 500)] + [(1 << shifts.SLICE_BITS, 499, 60)]
+    assert shifts.first_trips(spark.createDataFrame(links, "trip long, previous long, waited_seconds long")).count() == 500
+    assert written["shift-jumps"] == [1]
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "sf001", "odd"])
 def test_usual_fares_beat_the_median(spark, request, folder):
     source = request.getfixturevalue(folder)
