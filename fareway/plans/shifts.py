@@ -20,6 +20,9 @@ from fareway.sources.tables import stored
 
 QUEUE = ["vendor_id", "place"]
 
+# Records per slice of time, on average: few enough for a task's memory, enough to hold many trips of each taxi.
+SLICE_TRIPS = 2_000_000
+
 # Trips whose stops one task counts per second, on average.
 TASK_TRIPS = 500_000
 
@@ -139,7 +142,7 @@ def rebuild_taxi_shifts(trips: DataFrame, period=DEFAULT_PERIOD, max_wait_second
     """
     valid = trips.where(picked_up_within(period) & F.expr("dropoff_datetime > pickup_datetime")).select(*TRIP_KEY)
     # Numbered by pickup, a slice of time after the other, and written once, so that every later step sees the same numbers.
-    valid = valid.repartitionByRange("pickup_datetime").distinct().sortWithinPartitions("pickup_datetime", "pu_location_id")
+    valid = valid.repartitionByRange(trips.count() // SLICE_TRIPS + 1, "pickup_datetime").distinct().sortWithinPartitions("pickup_datetime", "pu_location_id")
     valid = stored(valid.withColumn("trip", F.monotonically_increasing_id()), "shift-trips")
     origin = F.lit(str(as_date(period[0]))).cast("timestamp_ntz")
     shifts = first_trips(previous_trips(valid, origin, max_wait_seconds))

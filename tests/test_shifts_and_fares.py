@@ -81,6 +81,14 @@ def test_unknown_places_link_nothing(spark):
     assert shifts.rebuild_taxi_shifts(table.limit(0)).collect() == []
 
 
+def test_shifts_of_many_slices(spark, monkeypatch):
+    monkeypatch.setattr(shifts, "SLICE_TRIPS", 40)
+    rng = random.Random(8)
+    pickups = [NOON + dt.timedelta(seconds=rng.randrange(900)) for _ in range(500)]
+    trips = [(1, at, at + dt.timedelta(seconds=rng.randint(1, 30)), rng.choice([1, 2]), rng.choice([1, 2])) for at in pickups]
+    check_shifts(shifts.rebuild_taxi_shifts(spark.createDataFrame(trips + trips[:50], TRIPS)).collect(), trips, 7200)
+
+
 def test_shifts_go_on_from_slice_to_slice(spark):
     rng = random.Random(5)
     numbers = sorted({(rng.randrange(6) << shifts.SLICE_BITS) + rng.randrange(1000) for _ in range(400)})
